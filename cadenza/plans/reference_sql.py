@@ -459,3 +459,22 @@ TRANSFORM_MODEL_COUNTS = (
     "UNION ALL SELECT 'fact_tracks', (SELECT count(*) FROM fact) "
     "UNION ALL SELECT 'dim_track_popularity', (SELECT count(*) FROM track_rows t JOIN album_rows a ON t.id = a.track_id)"
 )
+
+# ------------------------------------------------------------------ streams and routing
+
+STREAM_TRACKS_PER_YEAR = (
+    f"SELECT {_YEAR} AS release_year, count(*) AS n_rows, count(DISTINCT track_id) AS n_tracks "
+    "FROM album_rows GROUP BY 1"
+)
+STREAM_EXTRACTS_HOURLY = (
+    "SELECT timezone('UTC', date_trunc('hour', timezone('UTC', extracted_at))) AS window_start, count(*) AS n_rows, "
+    "count(DISTINCT album_id) AS n_albums FROM album_rows GROUP BY 1"
+)
+STREAM_ARTIST_UPSERTS = CURRENT_ARTISTS
+CSV_ROUTE_BY_PREFIX = (
+    "SELECT path, CASE WHEN path NOT LIKE '%/%' AND suffix(path, '.csv') THEN CASE "
+    "WHEN starts_with(path, 'catalog-albums_data') THEN 'albums' "
+    "WHEN starts_with(path, 'catalog_artist_data') THEN 'artists' "
+    "WHEN starts_with(path, 'catalog_features_data') THEN 'features' "
+    "WHEN starts_with(path, 'catalog_tracks_data') THEN 'tracks' END END AS entity FROM landing_files"
+)

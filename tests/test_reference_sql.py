@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.plans import analytics, cleaning, current, loads, marts, quality
+from cadenza.plans import analytics, cleaning, current, ingest, loads, marts, quality
 from cadenza.plans import reference_sql as R
+from cadenza.streaming import aggregates as streams
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
 from tests.conftest import data_root, duck_over
 
@@ -67,6 +68,10 @@ CASES = {
     "lake_replace": (loads.lake_replace_job, R.LOAD_TRACKS),
     "external_table": (loads.external_table_job, R.LOAD_TRACKS),
     "transform_warehouse_models": (loads.transform_warehouse_models_job, R.TRANSFORM_MODEL_COUNTS),
+    "stream_tracks_per_year": (streams.stream_tracks_per_year_job, R.STREAM_TRACKS_PER_YEAR),
+    "stream_extracts_hourly": (streams.stream_extracts_hourly_job, R.STREAM_EXTRACTS_HOURLY),
+    "stream_artist_upserts": (streams.stream_artist_upserts_job, R.STREAM_ARTIST_UPSERTS),
+    "csv_route_by_prefix": (ingest.route_landing_files_job, R.CSV_ROUTE_BY_PREFIX),
 }
 
 
