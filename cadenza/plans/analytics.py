@@ -417,3 +417,32 @@ def audio_key_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def artist_catalogue_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return artist_catalogue_summary(tables.album_rows(spark, base_dir), tables.artist_rows(spark, base_dir))
+
+
+QUANTILE_POINTS = (0.1, 0.25, 0.5, 0.75, 0.9)
+
+
+def audio_feature_quantiles(feature_rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate deciles and quartiles of each audio measure.
+
+    One aggregate computes a Greenwald-Khanna summary per measure (relative
+    rank error 1/accuracy), merged across partitions; no sort of the data.
+    """
+    points = list(QUANTILE_POINTS)
+    one = feature_rows.agg(
+        *[F.percentile_approx(m, points, accuracy).alias(m) for m in AUDIO_MEASURES]
+    )
+    rows = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(m).alias("feature"), F.lit(p).alias("p"), F.get(F.col(m), i).alias("value"))
+                for m in AUDIO_MEASURES
+                for i, p in enumerate(points)
+            ]
+        )
+    ).alias("r")
+    return one.select(rows).select("r.*")
+
+
+def audio_feature_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audio_feature_quantiles(tables.feature_rows(spark, base_dir))
