@@ -46,18 +46,21 @@ def parse_release_date(c: ColumnOrName, strict: bool = False) -> Column:
     zone, ignored) give that day, a missing month or day counting as 1. Year
     0000, impossible dates and any other text give NULL, or fail the job when
     ``strict`` is set.
+
+    One pattern test per row; the parts then sit at fixed positions.
     """
     c = _col(c)
-    year = F.regexp_extract(c, _DATE_PATTERN, 1)
-    month = F.regexp_extract(c, _DATE_PATTERN, 2)
-    day = F.regexp_extract(c, _DATE_PATTERN, 3)
-    text = F.concat_ws(
-        "-",
-        year,
+    month = F.substring(c, 6, 2)
+    day = F.substring(c, 9, 2)
+    text = F.concat(
+        F.substring(c, 1, 4),
+        F.lit("-"),
         F.when(month == "", F.lit("01")).otherwise(month),
+        F.lit("-"),
         F.when(day == "", F.lit("01")).otherwise(day),
     )
-    parsed = F.when((year != "") & (year != "0000"), F.try_to_date(text, "yyyy-MM-dd"))
+    shaped = c.rlike(_DATE_PATTERN) & ~c.startswith("0000")
+    parsed = F.when(shaped, F.try_to_date(text, "yyyy-MM-dd"))
     if strict:
         return F.when(
             c.isNotNull() & parsed.isNull(),
@@ -74,11 +77,12 @@ def release_year(c: ColumnOrName) -> Column:
 def safe_int(c: ColumnOrName) -> Column:
     """Text or number to BIGINT: read as a decimal number, round half away from
     zero; anything that is not a finite number gives NULL."""
-    c = _col(c)
-    text = c.cast("string")
+    text = _col(c).cast("string")
+    # The pattern admits digits only, so NaN and Infinity spellings never get
+    # through; an overflowing exponent becomes Infinity, which the final
+    # try_cast turns into NULL.
     number = F.when(text.rlike(_NUMBER_PATTERN), F.trim(text).try_cast("double"))
-    finite = F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
-    return F.round(finite, 0).try_cast("bigint")
+    return F.round(number, 0).try_cast("bigint")
 
 
 def key_or_default(c: ColumnOrName) -> Column:

@@ -42,19 +42,29 @@ def _location(spark: SparkSession, db: str) -> str:
     return props.get("Location", props.get("Database Location", "")).rstrip("/")
 
 
-def cluster(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Range-partition on the keys and sort each partition by them."""
+def cluster(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Range-partition on the keys and sort each partition by them.
+
+    With only the cluster keys, every key value lands in one file, so file
+    ranges are disjoint but the number of files is capped by the number of
+    distinct key values. ``tiebreak`` columns extend the range key so that a
+    very large table spreads one key value over several files (their ranges
+    then touch at that value) while each file stays sorted.
+    """
     if not keys:
         return df
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    range_keys = [*keys, *tiebreak]
+    return df.repartitionByRange(*range_keys).sortWithinPartitions(*range_keys)
 
 
-def load_table(df: DataFrame, db: str, name: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+def load_table(
+    df: DataFrame, db: str, name: str, cluster_by: Sequence[str] = (), tiebreak: Sequence[str] = ()
+) -> DataFrame:
     """Drop and recreate ``db.name`` with the rows of ``df``, clustered on
     ``cluster_by`` when given. Returns the table as read from the catalog."""
     spark = df.sparkSession
     folder = f"{_location(spark, db)}/{name}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    cluster(df, cluster_by).write.mode("errorifexists").parquet(folder)
+    cluster(df, cluster_by, tiebreak).write.mode("errorifexists").parquet(folder)
     qualified = f"{db}.{name}"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     spark.catalog.createTable(qualified, path=folder, source="parquet")
