@@ -59,8 +59,13 @@ def test_external_table_sees_replaced_files(spark, tmp_path):
 def test_clustered_files_are_sorted_and_disjoint(spark, tmp_path, entity, table, keys):
     src = spark.read.parquet(f"{data_root()}/odd/{table}.parquet")
     warehouse.ensure_database(spark, f"cl_{entity}", str(tmp_path / "wh"))
-    load_entity(src, f"cl_{entity}", entity)
-    stored = load_entity(src, f"cl_{entity}", entity)
+    # Keep every range partition as its own file so the layout has several files.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        load_entity(src, f"cl_{entity}", entity)
+        stored = load_entity(src, f"cl_{entity}", entity)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert rows(stored) == rows(src)
 
     def sort_key(values):
