@@ -67,7 +67,7 @@ def load_table(
     cluster(df, cluster_by, tiebreak).write.mode("errorifexists").parquet(folder)
     qualified = f"{db}.{name}"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(qualified, path=folder, source="parquet")
+    spark.catalog.createTable(qualified, path=folder, source="parquet", schema=df.schema)
     return spark.table(qualified)
 
 
