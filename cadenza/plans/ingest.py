@@ -9,6 +9,7 @@ a rerun over the same files leaves every table with the same content.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,24 +32,33 @@ def parse_entity(spark: SparkSession, folder: str, entity: str, paths: list[str]
     return clean(entity, with_lineage.select(*ordered, "source_file", "extracted_at"))
 
 
-def ingest(spark: SparkSession, landing: str, lake_root: str, ext_db: str, wh_db: str) -> DataFrame:
-    """Load the landing folder; returns (entity, files_loaded, rows_loaded)."""
+def load_one(spark: SparkSession, landing: str, lake_root: str, ext_db: str, wh_db: str, entity: str,
+             paths: list[str]) -> DataFrame:
+    """Parse, clean, refresh the lake, re-point the external table and load
+    the warehouse table of one entity; returns its report row (lazy)."""
+    data = parse_entity(spark, landing, entity, paths)
+    path = f"{lake_root.rstrip('/')}/{entity}"
+    lake.replace_dataset(data, path)
+    external = lake.register_external(spark, f"{ext_db}.{entity}", path)
+    load_entity(external, wh_db, entity)
+    return external.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+        F.lit(entity).alias("entity"), F.lit(len(paths)).cast("bigint").alias("files_loaded"), "rows_loaded"
+    )
+
+
+def ingest(
+    spark: SparkSession, landing: str, lake_root: str, ext_db: str, wh_db: str, threads: int = 4
+) -> DataFrame:
+    """Load the landing folder; returns (entity, files_loaded, rows_loaded).
+
+    Entities are independent, so their loads are submitted from ``threads``
+    driver threads and Spark runs their jobs side by side.
+    """
     routed = csv.routed_paths(spark, landing)
-    reports = []
-    for entity in ENTITIES:
-        paths = routed.get(entity)
-        if not paths:
-            continue
-        data = parse_entity(spark, landing, entity, paths)
-        path = f"{lake_root.rstrip('/')}/{entity}"
-        lake.replace_dataset(data, path)
-        external = lake.register_external(spark, f"{ext_db}.{entity}", path)
-        load_entity(external, wh_db, entity)
-        reports.append(
-            external.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
-                F.lit(entity).alias("entity"), F.lit(len(paths)).cast("bigint").alias("files_loaded"), "rows_loaded"
-            )
-        )
+    todo = [(e, routed[e]) for e in ENTITIES if routed.get(e)]
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        futures = [pool.submit(load_one, spark, landing, lake_root, ext_db, wh_db, e, p) for e, p in todo]
+        reports = [f.result() for f in futures]
     if not reports:
         return spark.createDataFrame([], "entity string, files_loaded bigint, rows_loaded bigint")
     return reduce(DataFrame.unionByName, reports)

@@ -3,6 +3,8 @@ builds the staging views and the stored marts from warehouse tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,11 +123,11 @@ def transform(spark: SparkSession, db: str) -> dict[str, DataFrame]:
     }
     fact = marts.fact_tracks(views["stg_tracks"], views["stg_features"], views["stg_albums"], views["stg_artists"])
     dim = marts.dim_track_popularity(views["stg_tracks"], views["stg_albums"])
-    return {
-        **views,
-        "fact_tracks": warehouse.as_table(fact, db, "facts_tracks"),
-        "dim_track_popularity": warehouse.as_table(dim, db, "dim_track_popularity"),
-    }
+    # The two marts are independent; build them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fact_table = pool.submit(warehouse.as_table, fact, db, "facts_tracks")
+        dim_table = pool.submit(warehouse.as_table, dim, db, "dim_track_popularity")
+        return {**views, "fact_tracks": fact_table.result(), "dim_track_popularity": dim_table.result()}
 
 
 def model_row_counts(models: dict[str, DataFrame]) -> DataFrame:
@@ -141,7 +143,12 @@ def transform_warehouse_models_job(spark: SparkSession, base_dir: str) -> DataFr
     then run the transform twice; report rows per model."""
     db = warehouse.run_database(spark, "transform")
     cleaners = {"albums": clean_albums, "artists": clean_artists, "features": clean_features, "tracks": lambda d: d}
-    for entity, fn in cleaners.items():
-        load_entity(fn(tables.read_raw(spark, base_dir, entity)), db, entity)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        loads = [
+            pool.submit(load_entity, fn(tables.read_raw(spark, base_dir, entity)), db, entity)
+            for entity, fn in cleaners.items()
+        ]
+        for done in loads:
+            done.result()
     transform(spark, db)
     return model_row_counts(transform(spark, db))

@@ -30,16 +30,17 @@ FACT_COLUMNS = (
 def fact_tracks(tracks: DataFrame, features: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
     """Wide fact over the staged entities.
 
-    tracks ⋈ features on id, ⋈ albums on track id (inner joins), then a left
-    join to artists on the album's main artist. The first two joins share the
-    track-id partitioning, so albums, tracks and features are each shuffled once.
+    Album rows first take their main artist (left join on artist id), then
+    meet tracks ⋈ features on the track id (inner joins). The artist join runs
+    on the narrower album rows rather than on the 42-column result, and the
+    track joins share one track-id partitioning, so each input is shuffled
+    once and the album rows twice. A main artist owning a large share of album
+    rows is split across tasks by adaptive skew-join handling.
     """
     t, f, a, r = tracks.alias("t"), features.alias("f"), albums.alias("a"), artists.alias("r")
-    joined = (
-        t.join(f, F.col("f.id") == F.col("t.id"), "inner")
-        .join(a, F.col("t.id") == F.col("a.track_id"), "inner")
-        .join(r, F.col("r.id") == F.col("a.artist_id"), "left")
-    )
+    albums_with_artist = a.join(r, F.col("r.id") == F.col("a.artist_id"), "left")
+    track_features = t.join(f, F.col("f.id") == F.col("t.id"), "inner")
+    joined = track_features.join(albums_with_artist, F.col("t.id") == F.col("a.track_id"), "inner")
     return joined.select(
         F.col("a.id").alias("album_id"),
         F.col("a.track_name").alias("album_track_name"),

@@ -27,7 +27,7 @@ def test_fact_has_no_python_and_no_cartesian(spark, no_broadcast):
     text = plan_text(marts.fact_tracks_job(spark, f"{data_root()}/sf0.001"))
     assert "Python" not in text and "ArrowEval" not in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
-    # albums, tracks and features are shuffled once each on the track id.
+    # albums and artists on the artist id, then album rows, tracks and features on the track id.
     assert text.count("Exchange hashpartitioning") == 5
 
 
