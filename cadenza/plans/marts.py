@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators.joins import with_albums, with_artists, with_features
 from cadenza.operators.clean import clean_albums, clean_artists, clean_features, exact_distinct
 from cadenza.operators.staging import stg_albums, stg_artists, stg_features, stg_tracks
 from cadenza.sources import tables
@@ -38,9 +39,7 @@ def fact_tracks(tracks: DataFrame, features: DataFrame, albums: DataFrame, artis
     rows is split across tasks by adaptive skew-join handling.
     """
     t, f, a, r = tracks.alias("t"), features.alias("f"), albums.alias("a"), artists.alias("r")
-    albums_with_artist = a.join(r, F.col("r.id") == F.col("a.artist_id"), "left")
-    track_features = t.join(f, F.col("f.id") == F.col("t.id"), "inner")
-    joined = track_features.join(albums_with_artist, F.col("t.id") == F.col("a.track_id"), "inner")
+    joined = with_albums(with_features(t, f), with_artists(a, r))
     return joined.select(
         F.col("a.id").alias("album_id"),
         F.col("a.track_name").alias("album_track_name"),
@@ -82,11 +81,16 @@ def fact_tracks(tracks: DataFrame, features: DataFrame, albums: DataFrame, artis
 def dim_track_popularity(tracks: DataFrame, albums: DataFrame) -> DataFrame:
     """Album track name and track popularity per album appearance, ascending by
     popularity with NULLs first, then by name. No features join, no id."""
-    t, a = tracks.alias("t"), albums.alias("a")
-    joined = t.join(a, F.col("t.id") == F.col("a.track_id"), "inner")
-    return joined.select(
-        F.col("a.track_name").alias("track_name"), F.col("t.popularity").alias("popularity")
-    ).orderBy(F.asc_nulls_first("popularity"), F.asc_nulls_first("track_name"))
+    joined = with_albums(tracks.alias("t"), albums.alias("a"))
+    return by_popularity(
+        joined.select(F.col("a.track_name").alias("track_name"), F.col("t.popularity").alias("popularity"))
+    )
+
+
+def by_popularity(df: DataFrame) -> DataFrame:
+    """Global ascending sort on popularity, NULLs first, then track name
+    (binary order, NULL first); a range-partitioned distributed sort."""
+    return df.orderBy(F.asc_nulls_first("popularity"), F.asc_nulls_first("track_name"))
 
 
 def staged_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

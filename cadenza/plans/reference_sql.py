@@ -8,7 +8,9 @@ plain joins where the jobs use aggregates over ordered structs.
 
 from __future__ import annotations
 
-from cadenza.schemas import AUDIO_MEASURES, KEY_LABELS, RAW_TYPES
+from pyspark.sql import types as T
+
+from cadenza.schemas import AUDIO_MEASURES, KEY_LABELS, MISSING_TOKENS, RAW_TYPES
 
 
 def release_date(x: str) -> str:
@@ -478,3 +480,41 @@ CSV_ROUTE_BY_PREFIX = (
     "WHEN starts_with(path, 'catalog_features_data') THEN 'features' "
     "WHEN starts_with(path, 'catalog_tracks_data') THEN 'tracks' END END AS entity FROM landing_files"
 )
+
+# ------------------------------------------------------------------ single steps
+
+NA_TOKENS_TO_NULL = "SELECT " + ", ".join(
+    (
+        f"CASE WHEN {c} IN ({', '.join(repr(t) for t in MISSING_TOKENS)}) THEN NULL ELSE {c} END AS {c}"
+        if isinstance(dtype, T.StringType) else c
+    )
+    for c, dtype in [*RAW_TYPES["albums"], ("source_file", T.StringType()), ("extracted_at", T.TimestampType())]
+) + " FROM album_rows"
+PARSE_RELEASE_DATE = (
+    f"SELECT album_id, track_id, release_date, {release_date('release_date')} AS release_day FROM album_rows"
+)
+SAFE_CAST_INT = f"SELECT id, key, mode, {safe_int('key')} AS key_int, {safe_int('mode')} AS mode_int FROM feature_rows"
+KEY_OR_DEFAULT = f"SELECT id, key, coalesce({safe_int('key')}, -1) AS key_int FROM feature_rows"
+KEY_DESCRIPTION = f"SELECT id, key, {key_label('key')} AS key_description FROM feature_rows"
+MS_TO_SECONDS = "SELECT id, duration_ms, duration_ms / 1000 AS duration_sec FROM feature_rows"
+DROP_COLUMNS = (
+    "SELECT * EXCLUDE (artists, duration_ms, artist_7, artist_8, artist_9, artist_10, artist_11) FROM album_rows"
+)
+CLEAN_TRACKS = "SELECT * FROM track_rows"
+STG_TRACKS_ROWS = _fill(STG_TRACKS, "tracks", "track_rows")
+JOIN_TRACKS_FEATURES = (
+    f"WITH t AS ({STG_TRACKS_ROWS}), f AS ({STG_FEATURES_ROWS}) SELECT t.id, t.popularity, t.explicit, f.energy, "
+    "f.key, f.key_description, f.duration_sec FROM t JOIN f ON f.id = t.id"
+)
+JOIN_TRACKS_ALBUMS = (
+    f"WITH t AS ({STG_TRACKS_ROWS}), a AS ({STG_ALBUMS_ROWS}) SELECT t.id AS track_id, t.popularity, "
+    "a.id AS album_id, a.track_name, a.release_date FROM t JOIN a ON t.id = a.track_id"
+)
+JOIN_ALBUMS_ARTISTS = (
+    f"WITH a AS ({STG_ALBUMS_ROWS}), r AS ({STG_ARTISTS_ROWS}) SELECT a.id AS album_id, a.track_id, a.artist_id, "
+    "r.id AS matched_artist_id, r.name AS artist_name FROM a LEFT JOIN r ON r.id = a.artist_id"
+)
+SORT_BY_POPULARITY = DIM_TRACK_POPULARITY
+SOURCE_SCAN = "SELECT * FROM track_rows"
+MATERIALIZE_VIEW = STG_ALBUMS_ROWS
+MATERIALIZE_TABLE = STG_ARTISTS_ROWS

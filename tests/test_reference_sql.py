@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.plans import analytics, cleaning, current, ingest, loads, marts, quality
+from cadenza.plans import analytics, building_blocks as bb, cleaning, current, ingest, loads, marts, quality
 from cadenza.plans import reference_sql as R
 from cadenza.streaming import aggregates as streams
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -72,6 +72,22 @@ CASES = {
     "stream_extracts_hourly": (streams.stream_extracts_hourly_job, R.STREAM_EXTRACTS_HOURLY),
     "stream_artist_upserts": (streams.stream_artist_upserts_job, R.STREAM_ARTIST_UPSERTS),
     "csv_route_by_prefix": (ingest.route_landing_files_job, R.CSV_ROUTE_BY_PREFIX),
+    "na_tokens_to_null": (bb.na_tokens_to_null_job, R.NA_TOKENS_TO_NULL),
+    "parse_release_date": (bb.parse_release_date_job, R.PARSE_RELEASE_DATE),
+    "safe_cast_int": (bb.safe_cast_int_job, R.SAFE_CAST_INT),
+    "key_or_default": (bb.key_or_default_job, R.KEY_OR_DEFAULT),
+    "key_description": (bb.key_description_job, R.KEY_DESCRIPTION),
+    "ms_to_seconds": (bb.ms_to_seconds_job, R.MS_TO_SECONDS),
+    "drop_columns": (bb.drop_columns_job, R.DROP_COLUMNS),
+    "clean_tracks": (bb.clean_tracks_job, R.CLEAN_TRACKS),
+    "stg_tracks": (bb.stg_tracks_job, R.STG_TRACKS_ROWS),
+    "join_tracks_features": (bb.join_tracks_features_job, R.JOIN_TRACKS_FEATURES),
+    "join_tracks_albums": (bb.join_tracks_albums_job, R.JOIN_TRACKS_ALBUMS),
+    "join_albums_artists": (bb.join_albums_artists_job, R.JOIN_ALBUMS_ARTISTS),
+    "sort_by_popularity": (bb.sort_by_popularity_job, R.SORT_BY_POPULARITY),
+    "source_scan": (bb.source_scan_job, R.SOURCE_SCAN),
+    "materialize_view": (bb.materialize_view_job, R.MATERIALIZE_VIEW),
+    "materialize_table": (bb.materialize_table_job, R.MATERIALIZE_TABLE),
 }
 
 
