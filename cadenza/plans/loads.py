@@ -3,6 +3,7 @@ builds the staging views and the stored marts from warehouse tables."""
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from cadenza.schemas import CLUSTER_KEYS, RAW_TABLES
 from cadenza.session import new_run_dir
 from cadenza.sources import lake, tables, warehouse
 
+# The instant that splits the 2023 extracts in two (UTC, whatever the session zone).
+MID_2023 = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
+
 WAREHOUSE_TABLES = {"albums": "albums", "artists": "artists", "tracks": "tracks", "features": "features"}
 
 
@@ -55,7 +59,7 @@ def lake_replace_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh a lake folder that held older rows with the track rows, twice."""
     folder = f"{new_run_dir(spark, 'replace')}/tracks"
     rows = tables.track_rows(spark, base_dir)
-    lake.replace_dataset(rows.where(F.col("extracted_at") < F.lit("2023-07-01").cast("timestamp")), folder)
+    lake.replace_dataset(rows.where(F.col("extracted_at") < F.lit(MID_2023)), folder)
     lake.replace_dataset(rows, folder)
     lake.replace_dataset(rows, folder)
     return lake.read_dataset(spark, folder)
@@ -69,7 +73,7 @@ def external_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     warehouse.ensure_database(spark, db, f"{run}/catalog")
     folder = f"{run}/tracks"
     rows = tables.track_rows(spark, base_dir)
-    early = rows.where(F.col("extracted_at") < F.lit("2023-07-01 00:00:00+00:00").cast("timestamp"))
+    early = rows.where(F.col("extracted_at") < F.lit(MID_2023))
     lake.replace_dataset(early, folder)
     lake.register_external(spark, f"{db}.tracks", folder)
     lake.replace_dataset(rows, folder)
