@@ -518,3 +518,33 @@ SORT_BY_POPULARITY = DIM_TRACK_POPULARITY
 SOURCE_SCAN = "SELECT * FROM track_rows"
 MATERIALIZE_VIEW = STG_ALBUMS_ROWS
 MATERIALIZE_TABLE = STG_ARTISTS_ROWS
+
+# ------------------------------------------------------------------ further catalogue questions
+
+ARTIST_POPULARITY_CHANGES = (
+    f"WITH h AS ({ARTIST_HISTORY_SCD2}), l AS (SELECT id, valid_from, "
+    "lag(artist_popularity) OVER w AS previous_popularity, artist_popularity AS popularity, "
+    "lag(followers) OVER w AS previous_followers, followers, lag(valid_from) OVER w AS previous_from "
+    "FROM h WINDOW w AS (PARTITION BY id ORDER BY valid_from)) "
+    "SELECT id, valid_from, previous_popularity, popularity, popularity - previous_popularity AS popularity_change, "
+    "previous_followers, followers, followers - previous_followers AS followers_change FROM l "
+    "WHERE previous_from IS NOT NULL"
+)
+EXPLICIT_SHARE_BY_GENRE = (
+    f"WITH {FACT_CTES}, g AS (SELECT artist_main_genre, count(DISTINCT track_id) AS n_tracks, "
+    "count(DISTINCT CASE WHEN track_explicit THEN track_id END) AS n_explicit FROM fact GROUP BY 1) "
+    "SELECT *, CASE WHEN n_tracks > 0 THEN n_explicit / n_tracks END AS explicit_share FROM g"
+)
+TRACK_DURATION_HISTOGRAM = (
+    f"WITH c AS ({CURRENT_FEATURES}) SELECT CAST(floor(duration_sec / 30) * 30 AS BIGINT) AS band_start_sec, "
+    "count(*) AS n_tracks FROM c GROUP BY 1"
+)
+LABEL_ARTIST_CONCENTRATION = (
+    "WITH r AS (SELECT * FROM album_rows WHERE track_id IS NOT NULL), "
+    "p AS (SELECT label, artist_id, count(DISTINCT track_id) AS n FROM r WHERE artist_id IS NOT NULL GROUP BY 1, 2), "
+    "b AS (SELECT label, artist_id AS top_artist_id, n AS top_artist_tracks FROM (SELECT *, row_number() OVER "
+    "(PARTITION BY label ORDER BY n DESC, artist_id) AS rn FROM p) WHERE rn = 1), "
+    "t AS (SELECT label, count(DISTINCT track_id) AS n_tracks FROM r GROUP BY 1) "
+    "SELECT t.label, t.n_tracks, b.top_artist_id, b.top_artist_tracks, b.top_artist_tracks / t.n_tracks "
+    "AS top_artist_share FROM t LEFT JOIN b ON t.label IS NOT DISTINCT FROM b.label"
+)

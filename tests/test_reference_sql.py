@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.plans import analytics, building_blocks as bb, cleaning, current, ingest, loads, marts, quality
+from cadenza.plans import analytics, building_blocks as bb, cleaning, insights, current, ingest, loads, marts, quality
 from cadenza.plans import reference_sql as R
 from cadenza.streaming import aggregates as streams
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -88,6 +88,10 @@ CASES = {
     "source_scan": (bb.source_scan_job, R.SOURCE_SCAN),
     "materialize_view": (bb.materialize_view_job, R.MATERIALIZE_VIEW),
     "materialize_table": (bb.materialize_table_job, R.MATERIALIZE_TABLE),
+    "artist_popularity_changes": (insights.artist_popularity_changes_job, R.ARTIST_POPULARITY_CHANGES),
+    "explicit_share_by_genre": (insights.explicit_share_by_genre_job, R.EXPLICIT_SHARE_BY_GENRE),
+    "track_duration_histogram": (insights.track_duration_histogram_job, R.TRACK_DURATION_HISTOGRAM),
+    "label_artist_concentration": (insights.label_artist_concentration_job, R.LABEL_ARTIST_CONCENTRATION),
 }
 
 
