@@ -16,11 +16,14 @@ from pyspark.sql import SparkSession
 _APP_FOLDER = "cadenza"
 
 
-def local_session(app_name: str = "cadenza", cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app_name: str = "cadenza", cores: int | str = "*", shuffle_partitions: int = 8, driver_memory: str = "8g"
+) -> SparkSession:
     """A local session with adaptive execution, UTC session time and no web UI."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
