@@ -128,14 +128,17 @@ def genre_list(c: ColumnOrName) -> Column:
     )
 
 
-@F.pandas_udf(T.StringType())
-def _nfc(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+def _nfc_udf():
+    # Built per call so that the function travels to Python workers by value.
+    def nfc(s: pd.Series) -> pd.Series:
+        return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
+
+    return F.pandas_udf(nfc, T.StringType())
 
 
 def name_key(c: ColumnOrName) -> Column:
     """Matching key of a title: Unicode NFC, lower case, trimmed, inner white-space
     runs collapsed to one space."""
-    lowered = F.lower(_nfc(_col(c)))
+    lowered = F.lower(_nfc_udf()(_col(c)))
     collapsed = F.regexp_replace(lowered, r"(?U)\s+", " ")
     return F.regexp_replace(collapsed, r"^ | $", "")

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions import release_year
 from cadenza.operators.upsert import ARTIST_COLUMNS, latest_per_key
+from cadenza.session import new_run_dir
 from cadenza.sources import lake
 
 
@@ -35,6 +36,18 @@ def extract_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream over the files of the raw table ``name`` under ``base_dir``,
+    whether the table is stored as one Parquet file or as a folder of them."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isDirectory():
+        return extract_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    return extract_stream(spark, base_dir, schema, f"{name}.parquet", max_files_per_trigger)
+
+
 def publish_complete(df: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run a complete-mode aggregation, replacing the snapshot at ``out`` with
     the full result after every micro-batch."""
@@ -150,32 +163,23 @@ def _run(queries: list[StreamingQuery]) -> None:
 
 def stream_tracks_per_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Album rows read as a stream; running rows and distinct tracks per year."""
-    from cadenza.session import new_run_dir
-    from cadenza.sources import tables
-
     run = new_run_dir(spark, "stream_tracks_per_year")
-    stream = extract_stream(spark, base_dir, tables.album_rows(spark, base_dir).schema, "album_rows.parquet")
+    stream = table_stream(spark, base_dir, "album_rows")
     _run(start_tracks_per_year(stream, f"{run}/out", f"{run}/checkpoint"))
     return tracks_per_year_result(spark, f"{run}/out")
 
 
 def stream_extracts_hourly_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Album rows read as a stream; rows and distinct albums per hour."""
-    from cadenza.session import new_run_dir
-    from cadenza.sources import tables
-
     run = new_run_dir(spark, "stream_extracts_hourly")
-    stream = extract_stream(spark, base_dir, tables.album_rows(spark, base_dir).schema, "album_rows.parquet")
+    stream = table_stream(spark, base_dir, "album_rows")
     _run(start_extracts_hourly(stream, f"{run}/out", f"{run}/checkpoint"))
     return extracts_hourly_result(spark, f"{run}/out")
 
 
 def stream_artist_upserts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Artist rows read as a stream and merged into the current artists."""
-    from cadenza.session import new_run_dir
-    from cadenza.sources import tables
-
     run = new_run_dir(spark, "stream_artist_upserts")
-    stream = extract_stream(spark, base_dir, tables.artist_rows(spark, base_dir).schema, "artist_rows.parquet")
+    stream = table_stream(spark, base_dir, "artist_rows")
     start_artist_upserts(stream, f"{run}/artists", f"{run}/checkpoint").awaitTermination()
     return current_artists_result(spark, f"{run}/artists")
