@@ -137,3 +137,31 @@ def test_popularity_model_is_no_worse_than_the_mean_on_held_out_tracks(spark):
     model_rmse = np.sqrt(((test.popularity - test.predicted_popularity) ** 2).mean())
     mean_rmse = np.sqrt(((test.popularity - train.popularity.mean()) ** 2).mean())
     assert model_rmse <= 1.02 * mean_rmse
+
+
+def test_neighbours_with_a_third_of_points_identical(spark):
+    from cadenza.operators.knn import nearest_neighbours
+
+    rng = np.random.default_rng(4)
+    cols = ["x0", "x1", "x2"]
+    rows = [(f"c{i:03d}", 0.5, 0.5, 0.5) for i in range(100)]  # one group of identical copies
+    rows += [(f"p{i:03d}", *map(float, rng.normal(size=3))) for i in range(200)]
+    rows += [("z-dup-a", 3.0, 3.0, 3.0), ("z-dup-b", 3.0, 3.0, 3.0)]  # a pair of copies far away
+    df = spark.createDataFrame(rows, "id string, x0 double, x1 double, x2 double")
+    got = nearest_neighbours(df, "id", cols, k=5, cell_size=40).toPandas()
+    ids = np.array([r[0] for r in rows])
+    x = np.array([r[1:] for r in rows], dtype=float)
+    hits = 0
+    for i, t in enumerate(ids):
+        d = np.sqrt(((x - x[i]) ** 2).sum(axis=1))
+        d[i] = np.inf
+        truth = [ids[j] for j in sorted(range(len(ids)), key=lambda j: (d[j], ids[j]))[:5]]
+        mine = got[got["id"] == t].sort_values("neighbour_rank")
+        assert list(mine["neighbour_rank"]) == [1, 2, 3, 4, 5]
+        if t.startswith("c"):
+            # Inside the group of copies the answer is exact: the smallest other ids at distance 0.
+            assert list(mine["neighbour_id"]) == truth and list(mine["distance"]) == [0.0] * 5
+        if t == "z-dup-a":
+            assert list(mine["neighbour_id"])[0] == "z-dup-b"
+        hits += len(set(mine["neighbour_id"]) & set(truth))
+    assert hits / (5 * len(ids)) >= 0.9
