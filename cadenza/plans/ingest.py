@@ -55,9 +55,9 @@ def ingest(
     driver threads and Spark runs their jobs side by side.
     """
     routed = csv.routed_paths(spark, landing)
-    todo = [(e, routed[e]) for e in ENTITIES if routed.get(e)]
+    pending = [(e, routed[e]) for e in ENTITIES if routed.get(e)]
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        futures = [pool.submit(load_one, spark, landing, lake_root, ext_db, wh_db, e, p) for e, p in todo]
+        futures = [pool.submit(load_one, spark, landing, lake_root, ext_db, wh_db, e, p) for e, p in pending]
         reports = [f.result() for f in futures]
     if not reports:
         return spark.createDataFrame([], "entity string, files_loaded bigint, rows_loaded bigint")

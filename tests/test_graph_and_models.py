@@ -144,9 +144,10 @@ def test_neighbours_with_a_third_of_points_identical(spark):
 
     rng = np.random.default_rng(4)
     cols = ["x0", "x1", "x2"]
-    rows = [(f"c{i:03d}", 0.5, 0.5, 0.5) for i in range(100)]  # one group of identical copies
+    # Points made up for the test: one group of identical copies, random points, a far pair.
+    rows = [(f"c{i:03d}", 0.5, 0.5, 0.5) for i in range(100)]
     rows += [(f"p{i:03d}", *map(float, rng.normal(size=3))) for i in range(200)]
-    rows += [("z-dup-a", 3.0, 3.0, 3.0), ("z-dup-b", 3.0, 3.0, 3.0)]  # a pair of copies far away
+    rows += [("z-dup-a", 3.0, 3.0, 3.0), ("z-dup-b", 3.0, 3.0, 3.0)]
     df = spark.createDataFrame(rows, "id string, x0 double, x1 double, x2 double")
     got = nearest_neighbours(df, "id", cols, k=5, cell_size=40).toPandas()
     ids = np.array([r[0] for r in rows])
