@@ -408,14 +408,17 @@ distinct_artists_per_label_approx_job = album_job(distinct_artists_per_label_app
 
 
 def audio_feature_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, min, mean and max of each audio measure over all feature rows."""
     return audio_feature_profile(tables.feature_rows(spark, base_dir))
 
 
 def audio_key_distribution_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows per key label and mode."""
     return audio_key_distribution(tables.feature_rows(spark, base_dir))
 
 
 def artist_catalogue_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Albums, tracks, years and profile presence per main artist."""
     return artist_catalogue_summary(tables.album_rows(spark, base_dir), tables.artist_rows(spark, base_dir))
 
 
@@ -445,4 +448,5 @@ def audio_feature_quantiles(feature_rows: DataFrame, accuracy: int = 10_000) ->
 
 
 def audio_feature_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate deciles and quartiles of each audio measure."""
     return audio_feature_quantiles(tables.feature_rows(spark, base_dir))

@@ -16,6 +16,7 @@ GUESTS = [f"artist_{i}" for i in range(1, 12)]
 
 
 def credit_nodes(album_rows: DataFrame) -> DataFrame:
+    """Every distinct non-NULL name credited in artist_0..artist_11."""
     names = F.array(*[F.col(f"artist_{i}") for i in range(12)])
     return album_rows.select(F.explode(F.filter(names, lambda n: n.isNotNull())).alias("node")).distinct()
 
@@ -55,8 +56,10 @@ def collaboration_rank(album_rows: DataFrame) -> DataFrame:
 
 
 def collaboration_components_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Collaboration circles over the album rows."""
     return collaboration_components(tables.album_rows(spark, base_dir))
 
 
 def collaboration_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PageRank of credited names over the album rows."""
     return collaboration_rank(tables.album_rows(spark, base_dir))

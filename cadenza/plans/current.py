@@ -192,22 +192,27 @@ def audio_popularity_correlation(tracks: DataFrame, features: DataFrame) -> Data
 
 
 def popularity_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current tracks per popularity band."""
     return popularity_histogram(current_tracks(tables.track_rows(spark, base_dir)))
 
 
 def artist_genre_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current artists and followers per listed genre."""
     return artist_genre_counts(current_artists(tables.artist_rows(spark, base_dir)))
 
 
 def genre_cooccurrence_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Genre pairs listed together by current artists."""
     return genre_cooccurrence(current_artists(tables.artist_rows(spark, base_dir)))
 
 
 def artist_rank_in_genre_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Follower rank of current artists within their main genre."""
     return artist_rank_in_genre(current_artists(tables.artist_rows(spark, base_dir)))
 
 
 def audio_popularity_correlation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of current popularity with each audio measure."""
     return audio_popularity_correlation(
         current_tracks(tables.track_rows(spark, base_dir)), current_features(tables.feature_rows(spark, base_dir))
     )

@@ -77,16 +77,20 @@ def label_artist_concentration(album_rows: DataFrame) -> DataFrame:
 
 
 def artist_popularity_changes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Popularity and follower changes between artist versions."""
     return artist_popularity_changes(tables.artist_rows(spark, base_dir))
 
 
 def explicit_share_by_genre_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Explicit share of distinct tracks per main genre, over the fact."""
     return explicit_share_by_genre(fact_tracks_job(spark, base_dir))
 
 
 def track_duration_histogram_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current tracks per 30-second duration band."""
     return track_duration_histogram(tables.feature_rows(spark, base_dir))
 
 
 def label_artist_concentration_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each label's biggest main artist and its share of the label's tracks."""
     return label_artist_concentration(tables.album_rows(spark, base_dir))

@@ -110,6 +110,7 @@ def fact_tracks_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dim_track_popularity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The popularity dimension over the raw tables as given."""
     s = staged_inputs(spark, base_dir)
     return dim_track_popularity(s["tracks"], s["albums"])
 

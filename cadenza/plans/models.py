@@ -90,8 +90,10 @@ def popularity_from_audio(track_rows: DataFrame, feature_rows: DataFrame, seed:
 
 
 def audio_feature_clusters_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """k-means clusters of current tracks by audio character."""
     return audio_feature_clusters(tables.feature_rows(spark, base_dir))
 
 
 def popularity_from_audio_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Popularity predicted from audio measures, with a held-out split."""
     return popularity_from_audio(tables.track_rows(spark, base_dir), tables.feature_rows(spark, base_dir))

@@ -144,33 +144,40 @@ def extract_volume_by_month(named_tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_album_tracks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Album-listed track ids without a track row."""
     return orphan_album_tracks(tables.album_rows(spark, base_dir), tables.track_rows(spark, base_dir))
 
 
 def unknown_artist_albums_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main-artist ids on album rows without an artist row."""
     return unknown_artist_albums(tables.album_rows(spark, base_dir), tables.artist_rows(spark, base_dir))
 
 
 def tracks_without_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Track ids without a feature row, and whether an album lists them."""
     return tracks_without_features(
         tables.track_rows(spark, base_dir), tables.feature_rows(spark, base_dir), tables.album_rows(spark, base_dir)
     )
 
 
 def album_track_count_mismatch_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Albums whose rows disagree with their stated track count."""
     return album_track_count_mismatch(tables.album_rows(spark, base_dir))
 
 
 def duration_mismatch_tracks_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracks whose album and feature lengths differ by over a second."""
     return duration_mismatch_tracks(tables.album_rows(spark, base_dir), tables.feature_rows(spark, base_dir))
 
 
 def column_null_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and NULLs of every column of the five raw tables."""
     names = [*RAW_TABLES.values(), "landing_files"]
     return column_null_profile({n: tables.read_table(spark, base_dir, n) for n in names})
 
 
 def extract_volume_by_month_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and files per raw table and extraction month."""
     return extract_volume_by_month({n: tables.read_table(spark, base_dir, n) for n in RAW_TABLES.values()})
 
 

@@ -32,6 +32,7 @@ def safe_int(x: str) -> str:
 
 
 def key_label(x: str) -> str:
+    """DuckDB: note name of a key text, 'no key' for anything else."""
     arms = " ".join(f"WHEN {i} THEN '{label}'" for i, label in enumerate(KEY_LABELS))
     return f"(CASE {safe_int(x)} {arms} ELSE 'no key' END)"
 

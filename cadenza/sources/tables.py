@@ -18,20 +18,25 @@ def read_raw(spark: SparkSession, base_dir: str, entity: str) -> DataFrame:
 
 
 def album_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw album rows (one per track slot on an album)."""
     return read_raw(spark, base_dir, "albums")
 
 
 def artist_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw artist rows (one per artist per extract)."""
     return read_raw(spark, base_dir, "artists")
 
 
 def track_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw track rows (one per track per extract)."""
     return read_raw(spark, base_dir, "tracks")
 
 
 def feature_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw audio-feature rows (one per track per extract)."""
     return read_raw(spark, base_dir, "features")
 
 
 def landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landing folder as a table: path, modification time, text."""
     return read_table(spark, base_dir, "landing_files")

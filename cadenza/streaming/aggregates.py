@@ -86,6 +86,7 @@ def start_tracks_per_year(stream: DataFrame, out_root: str, checkpoint_root: str
 
 
 def tracks_per_year_result(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rows and distinct tracks per year, from the published snapshots."""
     rows = lake.read_dataset(spark, f"{out_root}/rows")
     tracks = lake.read_dataset(spark, f"{out_root}/tracks")
     joined = _null_safe_full_join(rows, tracks, "release_year")
@@ -121,6 +122,7 @@ def start_extracts_hourly(stream: DataFrame, out_root: str, checkpoint_root: str
 
 
 def extracts_hourly_result(spark: SparkSession, out_root: str) -> DataFrame:
+    """Rows and distinct albums per hour, from the published snapshots."""
     rows = lake.read_dataset(spark, f"{out_root}/rows")
     albums = lake.read_dataset(spark, f"{out_root}/albums")
     joined = rows.join(albums, "window_start", "left")
@@ -150,6 +152,7 @@ def start_artist_upserts(stream: DataFrame, table: str, checkpoint: str, availab
 
 
 def current_artists_result(spark: SparkSession, table: str) -> DataFrame:
+    """The current artists as last published by the stream."""
     return lake.read_dataset(spark, table).select(*ARTIST_COLUMNS)
 
 
