@@ -134,22 +134,42 @@ def genre_cooccurrence(artists: DataFrame) -> DataFrame:
     return exploded.groupBy("p.genre_a", "p.genre_b").agg(F.count(F.lit(1)).alias("n_artists"))
 
 
+def _magnitude_bucket(c: F.Column, per_doubling: int = 16) -> F.Column:
+    """A bucket that never decreases as the value grows: 16 buckets per doubling
+    of the absolute value, negative values mirrored below zero."""
+    mag = F.floor(F.log2(F.abs(c).cast("double") + 1.0) * per_doubling)
+    return F.when(c < 0, -1 - mag).otherwise(mag).cast("int")
+
+
 def artist_rank_in_genre(artists: DataFrame) -> DataFrame:
     """Rank of each current artist by followers within its main genre.
 
-    rank = 1 + artists of the genre with strictly more followers. The counts
-    are taken over distinct (genre, followers) values and joined back, so a
-    large genre is spread over tasks by follower count.
+    rank = 1 + artists of the genre with strictly more followers. Counts are
+    taken per distinct (genre, followers) value and split by magnitude bucket:
+    the artists in higher buckets come from a running sum over a genre's
+    bucket totals (a few hundred rows at most), the ones above in the same
+    bucket from a running sum inside (genre, bucket). A genre holding most
+    artists is thus spread over many tasks.
     """
     rows = artists.where(F.col("genre_0").isNotNull() & F.col("followers").isNotNull()).select(
         F.col("genre_0").alias("genre"), "id", "followers"
     )
-    levels = rows.groupBy("genre", "followers").agg(F.count(F.lit(1)).alias("n"))
-    above = Window.partitionBy("genre").orderBy(F.desc("followers")).rowsBetween(
+    levels = rows.groupBy("genre", "followers").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "bucket", _magnitude_bucket(F.col("followers"))
+    )
+    totals = levels.groupBy("genre", "bucket").agg(F.sum("n").alias("bucket_n"))
+    higher_buckets = Window.partitionBy("genre").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
+    above_bucket = totals.select(
+        "genre", "bucket", F.coalesce(F.sum("bucket_n").over(higher_buckets), F.lit(0)).alias("above_bucket")
+    )
+    higher_in_bucket = Window.partitionBy("genre", "bucket").orderBy(F.desc("followers")).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranks = levels.select(
-        "genre", "followers", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("bigint").alias("genre_rank")
+    within = levels.select(
+        "genre", "bucket", "followers", F.coalesce(F.sum("n").over(higher_in_bucket), F.lit(0)).alias("above_within")
+    )
+    ranks = within.join(above_bucket, ["genre", "bucket"]).select(
+        "genre", "followers", (F.col("above_bucket") + F.col("above_within") + 1).cast("bigint").alias("genre_rank")
     )
     return rows.join(ranks, ["genre", "followers"]).select("genre", "id", "followers", "genre_rank")
 

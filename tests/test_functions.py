@@ -121,3 +121,17 @@ def test_features_keep_row_count_and_order(spark):
     out = clean_features(df)
     assert out.columns[-4:] == ["time_signature", "duration_sec", "source_file", "extracted_at"]
     assert out.first()["duration_sec"] == 215.999
+
+
+def test_rank_in_genre_against_brute_force(spark):
+    from cadenza.plans.current import artist_rank_in_genre
+
+    # Made-up artists: ties, zero, negative and very large follower counts in one genre.
+    followers = [0, 0, 1, 2, 3, 3, 1000, 1001, 10**9, 10**9, -5, -1, 7, 7, 7]
+    rows = [("g", f"a{i}", f) for i, f in enumerate(followers)] + [("h", "b1", 5)]
+    df = spark.createDataFrame(
+        [(g, i, f, "[]") for g, i, f in rows], "genre_0 string, id string, followers bigint, artist_genres string"
+    )
+    got = {r["id"]: r["genre_rank"] for r in artist_rank_in_genre(df).collect()}
+    want = {i: 1 + sum(1 for g2, _, f2 in rows if g2 == g and f2 > f) for g, i, f in rows}
+    assert got == want
