@@ -37,9 +37,7 @@ def ensure_database(spark: SparkSession, db: str, location: str) -> None:
 
 
 def _location(spark: SparkSession, db: str) -> str:
-    info = spark.sql(f"DESCRIBE DATABASE {db}").collect()
-    props = {r[0]: r[1] for r in info}
-    return props.get("Location", props.get("Database Location", "")).rstrip("/")
+    return spark.catalog.getDatabase(db).locationUri.rstrip("/")
 
 
 def cluster(df: DataFrame, keys: Sequence[str], tiebreak: Sequence[str] = ()) -> DataFrame:

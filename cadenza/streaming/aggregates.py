@@ -41,9 +41,10 @@ def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tr
     whether the table is stored as one Parquet file or as a folder of them."""
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if fs.getFileStatus(jpath).isDirectory():
+    # A listing without content: a single-file table lists itself.
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
+    single_file = bool(listed) and listed[0]["path"].rstrip("/").endswith(f"/{name}.parquet")
+    if not single_file:
         return extract_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return extract_stream(spark, base_dir, schema, f"{name}.parquet", max_files_per_trigger)
 
