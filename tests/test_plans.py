@@ -3,6 +3,8 @@ products, pruned scans and partial aggregation before shuffles."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 import pytest
@@ -12,7 +14,11 @@ from tests.conftest import data_root
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as printed by ``explain``."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="extended")
+    return out.getvalue()
 
 
 @pytest.fixture()
