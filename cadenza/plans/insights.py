@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.functions import parse_release_date
 from cadenza.operators.history import artist_observations, build_history
 from cadenza.operators.upsert import current_features
 from cadenza.plans.marts import fact_tracks_job
@@ -94,3 +95,21 @@ def track_duration_histogram_job(spark: SparkSession, base_dir: str) -> DataFram
 def label_artist_concentration_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each label's biggest main artist and its share of the label's tracks."""
     return label_artist_concentration(tables.album_rows(spark, base_dir))
+
+
+def release_weekday_profile(album_rows: DataFrame) -> DataFrame:
+    """Distinct albums per ISO weekday (1 Monday .. 7 Sunday) and month of
+    release, over rows whose release date is given to the day; year-only and
+    month-only dates would pile up on the first of a month and are left out."""
+    full_day = F.col("release_date").rlike(r"^\d{4}-\d{2}-\d{2}")
+    dated = album_rows.where(full_day).select("album_id", parse_release_date("release_date").alias("d"))
+    return (
+        dated.where(F.col("d").isNotNull())
+        .groupBy((F.weekday("d") + 1).alias("iso_weekday"), F.month("d").alias("month"))
+        .agg(F.countDistinct("album_id").alias("n_albums"))
+    )
+
+
+def release_weekday_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct albums per release weekday and month."""
+    return release_weekday_profile(tables.album_rows(spark, base_dir))

@@ -549,3 +549,9 @@ LABEL_ARTIST_CONCENTRATION = (
     "SELECT t.label, t.n_tracks, b.top_artist_id, b.top_artist_tracks, b.top_artist_tracks / t.n_tracks "
     "AS top_artist_share FROM t LEFT JOIN b ON t.label IS NOT DISTINCT FROM b.label"
 )
+RELEASE_WEEKDAY_PROFILE = (
+    f"WITH d AS (SELECT album_id, {release_date('release_date')} AS d FROM album_rows "
+    "WHERE regexp_matches(release_date, '^\\d{4}-\\d{2}-\\d{2}')) "
+    "SELECT CAST(isodow(d) AS INTEGER) AS iso_weekday, CAST(month(d) AS INTEGER) AS month, "
+    "count(DISTINCT album_id) AS n_albums FROM d WHERE d IS NOT NULL GROUP BY 1, 2"
+)

@@ -92,6 +92,7 @@ CASES = {
     "explicit_share_by_genre": (insights.explicit_share_by_genre_job, R.EXPLICIT_SHARE_BY_GENRE),
     "track_duration_histogram": (insights.track_duration_histogram_job, R.TRACK_DURATION_HISTOGRAM),
     "label_artist_concentration": (insights.label_artist_concentration_job, R.LABEL_ARTIST_CONCENTRATION),
+    "release_weekday_profile": (insights.release_weekday_profile_job, R.RELEASE_WEEKDAY_PROFILE),
 }
 
 
