@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.session import ensure_checkpoint_dir
+from cadenza.session import ensure_checkpoint_dir, new_run_dir
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -23,41 +23,41 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _stored(edges: DataFrame, folder: str, step: int) -> DataFrame:
+    """Write edges and read them back, so that each round plans from files of known size."""
+    edges.write.parquet(f"{folder}/{step}")
+    return edges.sparkSession.read.schema(edges.schema).parquet(f"{folder}/{step}")
+
+
+def _to_smallest(edges: DataFrame, centre: str, other: str) -> DataFrame:
+    """Edges grouped by ``centre``: its neighbours and itself beside the smallest of them all."""
+    smallest = edges.groupBy(centre).agg(F.min(other).alias("least"))
+    return edges.join(smallest, centre).withColumn("least", F.least("least", centre))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component): component is the smallest node id reachable from the node.
 
-    Min-label propagation with pointer jumping: each round every node takes
-    the smallest label among itself and its neighbours, then the label of its
-    label. Rounds stop when no label changes; the result is exact. Rounds grow
-    with the logarithm of the path lengths in practice.
+    Alternates two steps until nothing changes: every node links its larger
+    neighbours to its smallest neighbour, then its smaller neighbours and itself.
+    Edges never grow in number and components shrink to stars within a number of
+    rounds that grows with the square of the logarithm of their size at most. Each
+    round is written to the shared work folder and read back.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    e = undirected(edges).checkpoint()
-    labels = nodes.select(F.col("node")).distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = (
-            e.join(labels, e["src"] == labels["node"])
-            .groupBy(e["dst"].alias("node"))
-            .agg(F.min("label").alias("nlabel"))
-        )
-        stepped = labels.join(from_neighbours, "node", "left").select(
-            "node", F.least("label", F.coalesce("nlabel", "label")).alias("label")
-        )
-        a, b = stepped.alias("a"), stepped.alias("b")
-        jumped = a.join(b, F.col("a.label") == F.col("b.node"), "left").select(
-            F.col("a.node").alias("node"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-        ).checkpoint()
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
+    folder = new_run_dir(nodes.sparkSession, "components")
+    links = _stored(undirected(edges).where("src > dst"), folder, 0)
+    state = None
+    for step in range(1, max_rounds + 1):
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        large = _to_smallest(both, "src", "dst").where("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        small = _to_smallest(large.distinct(), "src", "dst")
+        moved = small.select(F.explode(F.array("src", "dst")).alias("src"), F.col("least").alias("dst"))
+        links = _stored(moved.where("src != dst").distinct(), folder, step)
+        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == state:
+            roots = links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+            return nodes.select("node").distinct().join(roots, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        state = now
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
@@ -100,5 +100,5 @@ def pagerank(
         ).first()[0]
         ranks = new
         if delta is not None and delta < tolerance:
-            break
-    return ranks.select("node", F.col("rank").alias("pagerank"))
+            return ranks.select("node", F.col("rank").alias("pagerank"))
+    raise RuntimeError(f"ranks did not settle in {max_rounds} rounds")
