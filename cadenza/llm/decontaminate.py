@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from cadenza.session import new_run_dir
 
@@ -182,9 +183,9 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     return found.where(F.size("hits") == 0).select("id.*")
 
 
-@F.udf("string")
-def _without(text, hits):
-    return cut_words(bytes(text), [(h["start"], h["end"]) for h in hits]).decode("utf-8", "replace")
+@F.udf(StringType())
+def _without(text: bytes | None, hits: list) -> str | None:
+    return None if text is None else cut_words(bytes(text), [(h["start"], h["end"]) for h in hits]).decode("utf-8", "replace")
 
 
 def cut_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:

@@ -23,6 +23,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 MIN_WORDS = 50
 
@@ -80,7 +81,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return later.where(F.col("id").isNotNull()).select("id", "start", "end")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without_lines(texts: pd.Series, runs: pd.Series) -> pd.Series:
     def kept(text: str, runs) -> str:
         lines = text.split("\n")
