@@ -34,7 +34,8 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: Full lines, and perhaps a shorter last one, which may as well be the text that follows.
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/]{40,})*={0,2})(?:\r?\n[A-Za-z0-9+/]+={0,2})?")
 HEX_ANY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])(e[A-Za-z0-9_-]{9,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_-])")
 
@@ -133,7 +134,8 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
     found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
-    keys = {(m.start(), m.end()) for m in ENCODED.finditer(text) if holds_private_key(decoded(m[0]))}
+    spans = (sorted({m.span(), m.span(1)}) for m in ENCODED.finditer(text))
+    keys = {span for each in spans for span in each if holds_private_key(decoded(text[slice(*span)]))}
     keys |= {(m.start(), m.end()) for m in HEX_ANY.finditer(text) if holds_private_key(bytes.fromhex(m[0]))}
     found += [(start, "key", end) for start, end in keys]
     found += [(m.start(), "signed", m.end()) for m in TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
