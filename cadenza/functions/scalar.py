@@ -109,7 +109,8 @@ def strict_integer(c: ColumnOrName, name: str | None = None) -> Column:
     c = _col(c)
     label = name or "value"
     as_decimal = F.trim(c).try_cast("decimal(38,6)")
-    integral = F.when(as_decimal == F.floor(as_decimal), as_decimal.cast("bigint"))
+    fraction = F.trim(c).rlike(r"\.\d*[1-9]\d*$")  # the decimal rounds what lies beyond six places
+    integral = F.when(~fraction & (as_decimal == F.floor(as_decimal)), as_decimal.cast("bigint"))
     return F.when(c.isNull(), F.lit(None).cast("bigint")).when(
         integral.isNull(),
         F.raise_error(F.concat(F.lit(f"not an integer in {label}: "), c)).cast("bigint"),

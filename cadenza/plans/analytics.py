@@ -353,10 +353,11 @@ def artist_release_streaks(album_rows: DataFrame) -> DataFrame:
     )
 
 
-def distinct_artists_per_label_approx(album_rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct main artists per label; rows exact."""
+def distinct_artists_per_label_approx(album_rows: DataFrame, log2_cells: int = 14) -> DataFrame:
+    """Sketched number of distinct main artists per label, near exact for small labels; rows exact."""
+    sketch = F.hll_sketch_agg("artist_id", log2_cells)
     return album_rows.groupBy("label").agg(
-        F.approx_count_distinct("artist_id", rsd).alias("n_artists_approx"),
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint").alias("n_artists_approx"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions import parse_release_date
+from cadenza.functions import parse_release_date, release_year
 from cadenza.operators.history import artist_observations, build_history
 from cadenza.operators.upsert import current_features
 from cadenza.plans.marts import fact_tracks_job
@@ -113,3 +113,22 @@ def release_weekday_profile(album_rows: DataFrame) -> DataFrame:
 def release_weekday_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct albums per release weekday and month."""
     return release_weekday_profile(tables.album_rows(spark, base_dir))
+
+
+def artist_collaboration_growth(album_rows: DataFrame) -> DataFrame:
+    """Per main artist and release year, the guests whom the artist credits for the first time."""
+    guests = F.filter(F.array(*[f"artist_{k}" for k in range(1, 12)]), lambda g: g.isNotNull() & ~g.eqNullSafe(F.col("artist_0")))
+    credits = album_rows.select("artist_id", release_year("release_date").alias("release_year"), guests.alias("guests")).where(
+        "artist_id IS NOT NULL AND release_year IS NOT NULL"
+    )
+    debuts = credits.select("artist_id", "release_year", F.explode("guests").alias("guest")).groupBy("artist_id", "guest").agg(
+        F.min("release_year").alias("release_year")
+    )
+    new = debuts.select("artist_id", "release_year", F.lit(1).alias("new"))
+    active = credits.select("artist_id", "release_year", F.lit(0).alias("new"))
+    return new.unionByName(active).groupBy("artist_id", "release_year").agg(F.sum("new").alias("new_guests"))
+
+
+def artist_collaboration_growth_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-time guests per artist and year over the album rows."""
+    return artist_collaboration_growth(tables.album_rows(spark, base_dir))

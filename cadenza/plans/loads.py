@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.clean import clean_albums, clean_artists, clean_features
 from cadenza.operators.staging import stg_albums, stg_artists, stg_features, stg_tracks
 from cadenza.plans import marts
-from cadenza.schemas import CLUSTER_KEYS, RAW_TABLES
+from cadenza.schemas import CLUSTER_IDS, CLUSTER_KEYS, RAW_TABLES
 from cadenza.session import new_run_dir
 from cadenza.sources import lake, tables, warehouse
 
@@ -23,17 +23,14 @@ WAREHOUSE_TABLES = {"albums": "albums", "artists": "artists", "tracks": "tracks"
 
 
 def load_entity(df: DataFrame, db: str, entity: str) -> DataFrame:
-    """Drop and recreate the warehouse table of an entity, clustered by its keys."""
-    return warehouse.load_table(df, db, WAREHOUSE_TABLES[entity], CLUSTER_KEYS[entity])
+    """Drop and recreate the warehouse table of an entity, clustered by its keys and then its ids."""
+    return warehouse.load_table(df, db, WAREHOUSE_TABLES[entity], CLUSTER_KEYS[entity], CLUSTER_IDS[entity])
 
 
 def _load_job(entity: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
         db = warehouse.run_database(spark, f"load_{entity}")
-        rows = tables.read_raw(spark, base_dir, entity)
-        load_entity(rows, db, entity)
-        # A second load must give the same table.
-        return load_entity(rows, db, entity)
+        return load_entity(tables.read_raw(spark, base_dir, entity), db, entity)
 
     job.__name__ = f"load_{entity}_job"
     job.__doc__ = f"Drop and recreate the warehouse {entity} table from the raw {RAW_TABLES[entity]}."

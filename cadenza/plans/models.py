@@ -51,7 +51,8 @@ def audio_feature_clusters(feature_rows: DataFrame, k: int = 8, seed: int = 11)
     )
     with_dist = scored.select("id", F.col("cluster").cast("int"), dist.alias("distance"))
     sizes = with_dist.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return with_dist.join(sizes, "cluster").select("id", "cluster", "distance", "cluster_size")
+    # One row per cluster centre.
+    return with_dist.join(F.broadcast(sizes), "cluster").select("id", "cluster", "distance", "cluster_size")
 
 
 PREDICTORS = (*AUDIO_MEASURES, "explicit_flag")

@@ -80,6 +80,9 @@ CLUSTER_KEYS = {
     "features": (),
 }
 
+# Ids that continue the cluster keys, so that one hot key value spreads over several files.
+CLUSTER_IDS = {"tracks": ("id",), "albums": ("album_id", "track_id"), "artists": ("id",), "features": ()}
+
 # The nine audio measures, in the order the staging view lists them.
 AUDIO_MEASURES = (
     "danceability", "energy", "loudness", "speechiness", "acousticness",

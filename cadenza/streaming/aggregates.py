@@ -17,6 +17,7 @@ from cadenza.functions import release_year
 from cadenza.operators.upsert import ARTIST_COLUMNS, latest_per_key
 from cadenza.session import new_run_dir
 from cadenza.sources import lake
+from cadenza.sources.csv import KEEP_FILES
 
 
 def extract_stream(
@@ -28,7 +29,7 @@ def extract_stream(
 ) -> DataFrame:
     """A stream of the Parquet files arriving in ``folder`` (optionally only
     those whose names match ``file_glob``), oldest files first."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", KEEP_FILES)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -99,7 +100,8 @@ def tracks_per_year_result(spark: SparkSession, out_root: str) -> DataFrame:
 # ---------------------------------------------------------------- rows per hour
 
 
-LATENESS = "45 days"
+#: 45 days, and the hour by which a window starts before its last row.
+LATENESS = "1081 hours"
 
 
 def start_extracts_hourly(stream: DataFrame, out_root: str, checkpoint_root: str) -> list[StreamingQuery]:

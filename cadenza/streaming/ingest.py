@@ -12,6 +12,7 @@ repeat files.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections import defaultdict
 
@@ -28,6 +29,7 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 _COMMITS = "_commits"
 _COMMIT_SCHEMA = T.StructType(
     [
+        T.StructField("stream", T.StringType()),
         T.StructField("batch_id", T.LongType()),
         T.StructField("folder", T.StringType()),
         T.StructField("files", T.LongType()),
@@ -44,17 +46,19 @@ def _committed(spark: SparkSession, entity_path: str) -> DataFrame | None:
         raise
 
 
-def _already_applied(spark: SparkSession, entity_path: str, batch_id: int) -> bool:
+def _already_applied(spark: SparkSession, entity_path: str, stream: str, batch_id: int) -> bool:
     log = _committed(spark, entity_path)
-    return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+    return log is not None and log.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).limit(1).count() > 0
 
 
-def _append_batch(spark: SparkSession, data: DataFrame, entity_path: str, batch_id: int, n_files: int) -> None:
-    if _already_applied(spark, entity_path, batch_id):
+def _append_batch(
+    spark: SparkSession, data: DataFrame, entity_path: str, stream: str, batch_id: int, n_files: int
+) -> None:
+    if _already_applied(spark, entity_path, stream, batch_id):
         return
     folder = f"b-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     data.write.mode("errorifexists").parquet(f"{entity_path}/{folder}")
-    commit = spark.createDataFrame([(batch_id, folder, n_files)], _COMMIT_SCHEMA)
+    commit = spark.createDataFrame([(stream, batch_id, folder, n_files)], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").json(f"{entity_path}/{_COMMITS}")
 
 
@@ -63,7 +67,7 @@ def _commits(spark: SparkSession, entity_path: str) -> list:
     log = _committed(spark, entity_path)
     if log is None:
         return []
-    first = log.groupBy("batch_id").agg(F.min(F.struct("folder", "files")).alias("c"))
+    first = log.groupBy("stream", "batch_id").agg(F.min(F.struct("folder", "files")).alias("c"))
     return first.select("batch_id", "c.folder", "c.files").collect()
 
 
@@ -84,7 +88,11 @@ def start_landing_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the continuous ingest; with ``available_now`` it stops once every
-    file present at start has been loaded."""
+    file present at start has been loaded.
+
+    Several streams may feed one lake: a batch is known by the id that its
+    stream's checkpoint holds, so only a replay of the same stream is skipped.
+    """
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # One row per new routed file: names only, at most max_files_per_trigger.
         routed = (
@@ -96,16 +104,18 @@ def start_landing_ingest(
         by_entity: dict[str, list[str]] = defaultdict(list)
         for r in routed:
             by_entity[r["entity"]].append(r["path"])
+        stream_id = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
         for entity in ENTITIES:
             paths = sorted(by_entity.get(entity, []))
             if paths:
                 data = parse_entity(batch.sparkSession, landing, entity, paths)
-                _append_batch(batch.sparkSession, data, f"{lake_root.rstrip('/')}/{entity}", batch_id, len(paths))
+                _append_batch(batch.sparkSession, data, f"{lake_root.rstrip('/')}/{entity}", stream_id, batch_id, len(paths))
 
     stream = (
         spark.readStream.schema(BINARY_FILE_SCHEMA)
         .format("binaryFile")
         .option("recursiveFileLookup", "true")
+        .option("maxFileAge", csv.KEEP_FILES)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .load(landing)
         .select("path", "modificationTime")

@@ -52,9 +52,9 @@ def test_external_table_sees_replaced_files(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "entity,table,keys",
-    [("albums", "album_rows", ["album_type", "album_popularity"]),
-     ("tracks", "track_rows", ["explicit", "track_popularity"]),
-     ("artists", "artist_rows", ["artist_popularity"])],
+    [("albums", "album_rows", ["album_type", "album_popularity", "album_id", "track_id"]),
+     ("tracks", "track_rows", ["explicit", "track_popularity", "id"]),
+     ("artists", "artist_rows", ["artist_popularity", "id"])],
 )
 def test_clustered_files_are_sorted_and_disjoint(spark, tmp_path, entity, table, keys):
     src = spark.read.parquet(f"{data_root()}/odd/{table}.parquet")
