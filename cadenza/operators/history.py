@@ -16,7 +16,6 @@ STATE = ("name", "artist_popularity", "followers", "artist_genres")
 HISTORY_COLUMNS = (
     "id", *STATE, "valid_from", "valid_to", "is_current",
 )
-# Stored histories also keep the source_file of each version's first extract.
 
 
 def _same_state(state: Sequence[str], prev: str) -> Column:
@@ -27,46 +26,32 @@ def _same_state(state: Sequence[str], prev: str) -> Column:
 
 
 def build_history(observations: DataFrame, state: Sequence[str] = STATE) -> DataFrame:
-    """Validity intervals from observations (id, state..., observed_at, source_file).
+    """Validity intervals from distinct observations (id, state..., observed_at, source_file).
 
     Consecutive observations with the same state form one version; valid_to is
     the start of the next version, NULL for the current one.
     """
-    obs = observations.select("id", *state, "observed_at", "source_file").distinct()
     order = Window.partitionBy("id").orderBy("observed_at", "source_file")
-    prev = obs.select(
+    prev = observations.select(
         "*", *[F.lag(c).over(order).alias(f"prev_{c}") for c in state],
         F.lag("observed_at").over(order).alias("prev_observed_at"),
     )
     starts = prev.where(F.col("prev_observed_at").isNull() | ~_same_state(state, "prev"))
     versions = starts.select(
-        "id", *state, F.col("observed_at").alias("valid_from"), "source_file",
+        "id", *state, F.col("observed_at").alias("valid_from"),
         F.lead("observed_at").over(order).alias("valid_to"),
     )
     return versions.select(
-        "id", *state, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
-        "source_file",
+        "id", *state, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current")
     )
 
 
 def artist_observations(artist_rows: DataFrame) -> DataFrame:
-    """Artist extract rows as observations of the tracked state."""
+    """Artist extract rows as observations of the tracked state.
+
+    A history is stored as all its distinct observations: one that repeats its neighbour's
+    state still matters, since a late extract may fall between the two.
+    """
     return artist_rows.select(
         "id", *STATE, F.col("extracted_at").alias("observed_at"), "source_file"
     )
-
-
-def history_as_observations(history: DataFrame) -> DataFrame:
-    """Turn stored versions back into observations, so that merging new
-    extracts into a history recomputes the same intervals."""
-    return history.select(
-        "id", *STATE, F.col("valid_from").alias("observed_at"), "source_file"
-    )
-
-
-def merge_history(history: DataFrame | None, artist_rows: DataFrame) -> DataFrame:
-    """Merge new artist extracts into an existing history (or start one)."""
-    obs = artist_observations(artist_rows)
-    if history is not None:
-        obs = obs.unionByName(history_as_observations(history))
-    return build_history(obs)

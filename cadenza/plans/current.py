@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions import genre_list
-from cadenza.operators.history import HISTORY_COLUMNS, merge_history
+from cadenza.operators.history import HISTORY_COLUMNS, artist_observations, build_history
 from cadenza.operators.upsert import (
     ARTIST_COLUMNS,
     FEATURE_COLUMNS,
@@ -20,19 +20,14 @@ from cadenza.operators.upsert import (
     typed_features,
 )
 from cadenza.schemas import AUDIO_MEASURES
-from cadenza.sources import tables, warehouse
+from cadenza.session import new_run_dir
+from cadenza.sources import tables
+from cadenza.sources.merged import merge_rows
 
 
 # ---------------------------------------------------------------- merges into the warehouse
 
 
-def merge_latest(existing: DataFrame | None, incoming: DataFrame, reduce_fn) -> DataFrame:
-    """Current rows after merging ``incoming`` extract rows into ``existing``
-    current rows; both carry the lineage needed by ``reduce_fn``."""
-    rows = incoming if existing is None else existing.unionByName(incoming, allowMissingColumns=True)
-    return reduce_fn(rows)
-
-
 def _artists_with_lineage(rows: DataFrame) -> DataFrame:
     order = [("extracted_at", "desc"), ("source_file", "desc")]
     return latest_per_key(rows.where(F.col("id").isNotNull()), "id", order, (*ARTIST_COLUMNS, "source_file"))
@@ -43,50 +38,53 @@ def _tracks_with_lineage(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows.where(F.col("id").isNotNull()), "id", order, (*TRACK_COLUMNS, "source_file"))
 
 
-def _upsert_twice(spark: SparkSession, job: str, incoming: DataFrame, reduce_fn, columns) -> DataFrame:
-    """Merge the extract into an empty warehouse table, then merge the same
-    extract again; the second merge must leave the table unchanged."""
-    db = warehouse.run_database(spark, job)
-    table = None
-    for _ in range(2):
-        merged = merge_latest(table, incoming, reduce_fn)
-        table = warehouse.load_table(merged, db, "current")
-    return table.select(*columns)
+def _features_with_lineage(rows: DataFrame) -> DataFrame:
+    order = [("extracted_at", "desc"), ("source_file", "desc")] + [(c, "asc") for c in FEATURE_COLUMNS[1:-1]]
+    return latest_per_key(rows.where(F.col("id").isNotNull()), "id", order, (*FEATURE_COLUMNS, "source_file"))
+
+
+def merge_artists(artist_rows: DataFrame, table: str) -> DataFrame:
+    """Merge artist extracts into the current artists stored at ``table``."""
+    rows = artist_rows.where(F.col("id").isNotNull()).select(*ARTIST_COLUMNS, "source_file")
+    return merge_rows(rows, table, "id", _artists_with_lineage).select(*ARTIST_COLUMNS)
+
+
+def merge_tracks(track_rows: DataFrame, table: str) -> DataFrame:
+    """Merge track extracts into the current tracks stored at ``table``."""
+    rows = track_rows.where(F.col("id").isNotNull()).select(*TRACK_COLUMNS, "source_file")
+    return merge_rows(rows, table, "id", _tracks_with_lineage).select(*TRACK_COLUMNS)
+
+
+def merge_features(feature_rows: DataFrame, table: str) -> DataFrame:
+    """Merge feature extracts into the current, typed features stored at ``table``."""
+    rows = typed_features(feature_rows.where(F.col("id").isNotNull())).select(*FEATURE_COLUMNS, "source_file")
+    return merge_rows(rows, table, "id", _features_with_lineage).select(*FEATURE_COLUMNS)
+
+
+def merge_artist_history(artist_rows: DataFrame, table: str) -> DataFrame:
+    """Merge artist extracts into the observations stored at ``table``; returns all validity intervals."""
+    observations = merge_rows(artist_observations(artist_rows), table, "id", DataFrame.distinct)
+    return build_history(observations).select(*HISTORY_COLUMNS)
 
 
 def upsert_artists_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge artist extracts into one current row per artist id."""
-    rows = tables.artist_rows(spark, base_dir).select(*ARTIST_COLUMNS, "source_file")
-    return _upsert_twice(spark, "upsert_artists", rows, _artists_with_lineage, ARTIST_COLUMNS)
+    return merge_artists(tables.artist_rows(spark, base_dir), new_run_dir(spark, "upsert_artists"))
 
 
 def upsert_tracks_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge track extracts into one current row per track id."""
-    rows = tables.track_rows(spark, base_dir).select(*TRACK_COLUMNS, "source_file")
-    return _upsert_twice(spark, "upsert_tracks", rows, _tracks_with_lineage, TRACK_COLUMNS)
+    return merge_tracks(tables.track_rows(spark, base_dir), new_run_dir(spark, "upsert_tracks"))
 
 
 def upsert_features_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge feature extracts into one current, typed row per track id."""
-    def reduce_fn(rows: DataFrame) -> DataFrame:
-        order = [("extracted_at", "desc"), ("source_file", "desc")] + [(c, "asc") for c in FEATURE_COLUMNS[1:-1]]
-        return latest_per_key(
-            rows.where(F.col("id").isNotNull()), "id", order, (*FEATURE_COLUMNS, "source_file", "key_description")
-        )
-
-    rows = typed_features(tables.feature_rows(spark, base_dir))
-    return _upsert_twice(spark, "upsert_features", rows, reduce_fn, FEATURE_COLUMNS)
+    return merge_features(tables.feature_rows(spark, base_dir), new_run_dir(spark, "upsert_features"))
 
 
 def artist_history_scd2_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all artist extracts into a history table, twice; the rerun
-    changes nothing."""
-    rows = tables.artist_rows(spark, base_dir)
-    db = warehouse.run_database(spark, "artist_history")
-    history = None
-    for _ in range(2):
-        history = warehouse.load_table(merge_history(history, rows), db, "artist_history")
-    return history.select(*HISTORY_COLUMNS)
+    """Merge artist extracts into a history and give each version's validity."""
+    return merge_artist_history(tables.artist_rows(spark, base_dir), new_run_dir(spark, "artist_history"))
 
 
 # ---------------------------------------------------------------- analyses of current data

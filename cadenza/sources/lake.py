@@ -28,7 +28,8 @@ def write_dataset(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """Name of a new version folder; later ones sort after earlier ones."""
     return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -43,7 +44,7 @@ def replace_dataset(df: DataFrame, path: str) -> str:
     """Fully refresh the data set at ``path`` with ``df``; returns the folder
     of the new snapshot. The previous snapshot stays current until the write
     has committed."""
-    version = _new_version()
+    version = new_version()
     folder = f"{path}/{version}"
     df.write.mode("errorifexists").parquet(folder)
     _log_snapshot(df.sparkSession, path, version)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions import release_year
-from cadenza.operators.upsert import ARTIST_COLUMNS, latest_per_key
+from cadenza.operators.upsert import ARTIST_COLUMNS
+from cadenza.plans.current import merge_artists
 from cadenza.session import new_run_dir
 from cadenza.sources import lake
 from cadenza.sources.csv import KEEP_FILES
+from cadenza.sources.merged import read_merged
 
 
 def extract_stream(
@@ -138,16 +140,10 @@ def extracts_hourly_result(spark: SparkSession, out_root: str) -> DataFrame:
 def start_artist_upserts(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the current-artists data set up to date from a stream of artist
     extract rows. Each micro-batch is merged by id with the newest-extract
-    rule, so late rows never replace newer ones and replays change nothing."""
-    cols = (*ARTIST_COLUMNS, "source_file")
-    order = [("extracted_at", "desc"), ("source_file", "desc")]
-
+    rule, so late rows never replace newer ones and replays change nothing.
+    Only the buckets of ids that the micro-batch holds are rewritten."""
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        incoming = batch.where(F.col("id").isNotNull()).select(*cols)
-        if lake.current_snapshot(spark, table) is not None:
-            incoming = incoming.unionByName(lake.read_dataset(spark, table).select(*cols))
-        lake.replace_dataset(latest_per_key(incoming, "id", order, cols), table)
+        merge_artists(batch, table)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -155,8 +151,11 @@ def start_artist_upserts(stream: DataFrame, table: str, checkpoint: str, availab
 
 
 def current_artists_result(spark: SparkSession, table: str) -> DataFrame:
-    """The current artists as last published by the stream."""
-    return lake.read_dataset(spark, table).select(*ARTIST_COLUMNS)
+    """The current artists as last merged by the stream."""
+    merged = read_merged(spark, table)
+    if merged is None:
+        raise FileNotFoundError(f"no artists merged under {table} yet")
+    return merged.select(*ARTIST_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs over the raw tables
