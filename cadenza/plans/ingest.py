@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.clean import clean
 from cadenza.plans.loads import load_entity
 from cadenza.schemas import ENTITIES
-from cadenza.sources import csv, lake, warehouse
+from cadenza.sources import csv, lake, tables, warehouse
 
 
 def parse_entity(spark: SparkSession, folder: str, entity: str, paths: list[str]) -> DataFrame:
@@ -64,21 +64,22 @@ def ingest(
     return reduce(DataFrame.unionByName, reports)
 
 
-def ingest_run(spark: SparkSession, landing: str, run_folder: str, runs: int = 2) -> DataFrame:
-    """Ingest into fresh lake, external and warehouse locations under
-    ``run_folder``; run ``runs`` times (a rerun must change nothing)."""
+def ingest_run(spark: SparkSession, landing: str, run_folder: str) -> DataFrame:
+    """Ingest into fresh lake, external and warehouse locations under ``run_folder``."""
     suffix = run_folder.rstrip("/").rsplit("-", 1)[-1]
     ext_db, wh_db = f"ext_{suffix}", f"wh_{suffix}"
     warehouse.ensure_database(spark, ext_db, f"{run_folder}/external")
     warehouse.ensure_database(spark, wh_db, f"{run_folder}/warehouse")
-    report = None
-    for _ in range(runs):
-        report = ingest(spark, landing, f"{run_folder}/lake", ext_db, wh_db)
-    return report
+    return ingest(spark, landing, f"{run_folder}/lake", ext_db, wh_db)
 
 
 def route_landing_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entity of every file listed in the landing_files table, by name only."""
-    from cadenza.sources import tables
-
     return csv.route_files(tables.landing_files(spark, base_dir).select("path"))
+
+
+def landing_schema_drift_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header differences of every routed file in the landing_files table."""
+    files = tables.landing_files(spark, base_dir).select("path", csv.route("path").alias("entity"), "body")
+    routed = files.where(F.col("entity").isNotNull())
+    return csv.schema_drift(routed.select("path", "entity", csv.header_names(F.col("body")).alias("header")))

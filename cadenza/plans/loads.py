@@ -141,7 +141,7 @@ def model_row_counts(models: dict[str, DataFrame]) -> DataFrame:
 
 def transform_warehouse_models_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the raw tables as warehouse tables (cleaned as the ingest would),
-    then run the transform twice; report rows per model."""
+    then run the transform; report rows per model."""
     db = warehouse.run_database(spark, "transform")
     cleaners = {"albums": clean_albums, "artists": clean_artists, "features": clean_features, "tracks": lambda d: d}
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -151,5 +151,4 @@ def transform_warehouse_models_job(spark: SparkSession, base_dir: str) -> DataFr
         ]
         for done in loads:
             done.result()
-    transform(spark, db)
     return model_row_counts(transform(spark, db))

@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from cadenza.sources.lake import new_version
 
 #: Buckets of a new table. More of them let a small merge leave more of a large table alone.
-BUCKETS = 32
+BUCKETS = 16
 
 _LOG = "_buckets"
 
@@ -64,7 +64,8 @@ def merge_rows(
         # Rebalancing splits a large bucket over several tasks and joins small ones into one.
         kept = reduce_fn(rows).withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
         kept.write.partitionBy("bucket").parquet(f"{path}/{version}")
-        log = spark.createDataFrame([(version, b, buckets) for b in touched], "version string, bucket int, buckets int")
-        log.coalesce(1).write.mode("append").json(f"{path}/{_LOG}")
+        held = F.explode(F.array(*map(F.lit, touched))).alias("bucket")
+        log = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), held, F.lit(buckets).alias("buckets"))
+        log.write.mode("append").json(f"{path}/{_LOG}")
     table = read_merged(spark, path)
     return spark.createDataFrame([], incoming.schema) if table is None else table

@@ -8,6 +8,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadenza.plans.ingest import ingest
 from cadenza.schemas import MISSING_TOKENS
@@ -101,7 +102,7 @@ def test_typed_rows_and_strict_integers(spark, landing, tmp_path):
 
 def test_schema_drift(spark, landing):
     routed = csv.routed_paths(spark, landing)
-    rows = [(p, e, list(h)) for e, ps in routed.items() for p, h in csv.headers(spark, landing, ps).items()]
+    rows = [(p, e, list(f.header)) for e, ps in routed.items() for p, f in csv.layouts(spark, landing, ps).items()]
     drift = csv.schema_drift(spark.createDataFrame(rows, "path string, entity string, header array<string>"))
     got = {r["path"]: (r["missing_columns"], r["extra_columns"]) for r in drift.collect()}
     assert got["catalog_artist_data_2.csv"] == ([], ["region_note"])
@@ -121,3 +122,24 @@ def test_ingest_twice_and_entity_without_files_keeps_data(spark, landing, tmp_pa
     assert again == {"artists": (2, 6)}
     assert sorted(map(tuple, spark.table("t_wh.tracks").collect())) == before
     assert spark.table("t_wh.artists").count() == 6
+
+
+def test_only_files_with_quoted_line_breaks_stay_whole(spark, tmp_path):
+    lines = [f'{i},"say ""{i}"", twice",{i}' for i in range(40_000)]
+    (tmp_path / "plain.csv").write_text("\n".join(["id,name,followers", *lines]) + "\n")
+    (tmp_path / "broken.csv").write_text("\n".join(["id,name,followers", *lines, '40000,"two\nlines",1']) + "\n")
+    found = csv.layouts(spark, str(tmp_path), ["plain.csv", "broken.csv"])
+    assert {p: f.splittable for p, f in found.items()} == {"plain.csv": True, "broken.csv": False}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        plain, broken = (csv.read_text_fields(spark, str(tmp_path), [p]).select("id", "name", "followers") for p in ("plain.csv", "broken.csv"))
+        assert plain.rdd.getNumPartitions() > 3 and broken.rdd.getNumPartitions() == 1
+        assert broken.exceptAll(plain).collect() == [("40000", "two\nlines", "1")] and plain.exceptAll(broken).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("line", ["a,b", ",a,b", 'a,"b, ""c""",d', "a,,b", "a,", '"a"', "\ufeffa,b"])
+def test_header_names_match_python_csv(spark, line):
+    got = spark.range(1).select(csv.header_names(F.lit(line + "\r\n1,2"))).first()[0]
+    assert got == next(pycsv.reader([line.lstrip("\ufeff")]))

@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cadenza.plans import current
+from cadenza.operators.clean import clean_albums, clean_features
+from cadenza.plans import current, loads
+from cadenza.sources import tables, warehouse
 from cadenza.sources.merged import merge_rows
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_root
@@ -51,3 +53,14 @@ def test_only_buckets_with_new_rows_are_rewritten(spark, tmp_path):
     (second,) = set(glob.glob(f"{table}/v-*")) - first
     assert len([f for f in os.listdir(second) if f.startswith("bucket=")]) == 1
     assert merged.count() == 100 and merged.where("seen = 200").collect()[0]["id"] == 7
+
+
+def test_rebuilt_models_are_identical(spark, tmp_path):
+    warehouse.ensure_database(spark, "rebuilt", str(tmp_path))
+    for entity in ("albums", "artists", "tracks", "features"):
+        rows = tables.read_raw(spark, f"{data_root()}/odd", entity)
+        loads.load_entity({"albums": clean_albums, "features": clean_features}.get(entity, lambda r: r)(rows), "rebuilt", entity)
+    first, second = ({name: rows_of_spark(model) for name, model in loads.transform(spark, "rebuilt").items()} for _ in range(2))
+    assert set(first) == set(loads.MODELS) and all(first.values())
+    for name in first:
+        assert_same_rows(first[name], second[name])
