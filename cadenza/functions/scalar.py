@@ -26,7 +26,7 @@ _DATE_PATTERN = (
 )
 
 # A decimal number with optional sign, fraction and exponent, white space around it.
-_NUMBER_PATTERN = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -81,7 +81,7 @@ def safe_int(c: ColumnOrName) -> Column:
     # The pattern admits digits only, so NaN and Infinity spellings never get
     # through; an overflowing exponent becomes Infinity, which the final
     # try_cast turns into NULL.
-    number = F.when(text.rlike(_NUMBER_PATTERN), F.trim(text).try_cast("double"))
+    number = F.when(text.rlike(NUMBER_PATTERN), F.trim(text).try_cast("double"))
     return F.round(number, 0).try_cast("bigint")
 
 

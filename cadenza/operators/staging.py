@@ -1,68 +1,82 @@
-"""Staging views: a fixed column list per entity, renamed for the marts."""
+"""Staging views: a fixed column list per entity, renamed for the marts.
+
+The columns are written in SQL, so that one list serves both a DataFrame and a view
+that the catalog keeps for other sessions.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cadenza.functions import key_description, key_or_default, safe_int
+from cadenza.functions.sql import key_label, safe_int
+
+#: 19 album columns.
+ALBUMS = (
+    "album_id AS id",
+    "track_name",
+    "track_id",
+    "track_number",
+    "album_type AS type",
+    "total_tracks",
+    "album_name AS name",
+    "release_date",
+    "label",
+    "album_popularity AS popularity",
+    "artist_id",
+    *[f"artist_{i}" for i in range(7)],
+    "duration_sec",
+)
+
+#: Ten artist columns; genre is list text, not parsed.
+ARTISTS = (
+    "id",
+    "name",
+    "artist_popularity AS popularity",
+    "artist_genres AS genre",
+    "followers",
+    *[f"genre_{i}" for i in range(5)],
+)
+
+TRACKS = ("id", "track_popularity AS popularity", "explicit")
+
+#: The key is -1 where it is missing, with its note name right after it; the mode has no default.
+FEATURES = (
+    "id",
+    "danceability",
+    "energy",
+    f"coalesce({safe_int('key')}, -1L) AS key",
+    f"{key_label(safe_int('key'))} AS key_description",
+    "loudness",
+    f"{safe_int('mode')} AS mode",
+    "speechiness",
+    "acousticness",
+    "instrumentalness",
+    "liveness",
+    "valence",
+    "tempo",
+    "time_signature",
+    "duration_sec",
+)
+
+#: Warehouse table -> columns of its staging view.
+STAGING = {"albums": ALBUMS, "artists": ARTISTS, "tracks": TRACKS, "features": FEATURES}
 
 
 def stg_albums(clean_albums: DataFrame) -> DataFrame:
-    """19 album columns; album_id, album_type, album_name and album_popularity
-    become id, type, name and popularity."""
-    return clean_albums.select(
-        F.col("album_id").alias("id"),
-        "track_name",
-        "track_id",
-        "track_number",
-        F.col("album_type").alias("type"),
-        "total_tracks",
-        F.col("album_name").alias("name"),
-        "release_date",
-        "label",
-        F.col("album_popularity").alias("popularity"),
-        "artist_id",
-        *[f"artist_{i}" for i in range(7)],
-        "duration_sec",
-    )
+    """Album rows with the 19 columns of ``ALBUMS``."""
+    return clean_albums.selectExpr(*ALBUMS)
 
 
 def stg_artists(clean_artists: DataFrame) -> DataFrame:
-    """Ten artist columns; artist_popularity and artist_genres become
-    popularity and genre (list text, not parsed)."""
-    return clean_artists.select(
-        "id",
-        "name",
-        F.col("artist_popularity").alias("popularity"),
-        F.col("artist_genres").alias("genre"),
-        "followers",
-        *[f"genre_{i}" for i in range(5)],
-    )
+    """Artist rows with the ten columns of ``ARTISTS``."""
+    return clean_artists.selectExpr(*ARTISTS)
 
 
 def stg_tracks(tracks: DataFrame) -> DataFrame:
-    """Track id, popularity (from track_popularity) and explicit flag."""
-    return tracks.select("id", F.col("track_popularity").alias("popularity"), "explicit")
+    """Track id, popularity and explicit flag."""
+    return tracks.selectExpr(*TRACKS)
 
 
 def stg_features(clean_features: DataFrame) -> DataFrame:
-    """Features with key cast and defaulted to -1, its note name right after it,
-    and mode cast without a default."""
-    return clean_features.select(
-        "id",
-        "danceability",
-        "energy",
-        key_or_default("key").alias("key"),
-        key_description("key").alias("key_description"),
-        "loudness",
-        safe_int("mode").alias("mode"),
-        "speechiness",
-        "acousticness",
-        "instrumentalness",
-        "liveness",
-        "valence",
-        "tempo",
-        "time_signature",
-        "duration_sec",
-    )
+    """Feature rows with typed key and mode and the key's note name."""
+    return clean_features.selectExpr(*FEATURES)

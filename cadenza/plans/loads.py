@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.clean import clean_albums, clean_artists, clean_features
-from cadenza.operators.staging import stg_albums, stg_artists, stg_features, stg_tracks
+from cadenza.operators.staging import STAGING
 from cadenza.plans import marts
 from cadenza.schemas import CLUSTER_IDS, CLUSTER_KEYS, RAW_TABLES
 from cadenza.session import new_run_dir
@@ -109,18 +109,12 @@ MODELS = ("stg_albums", "stg_artists", "stg_tracks", "stg_features", "fact_track
 def transform(spark: SparkSession, db: str) -> dict[str, DataFrame]:
     """Warehouse tables -> four staging views -> stored fact and dimension.
 
-    Views are session views over the warehouse tables; the two marts are
-    written as fully rebuilt tables in the same database.
+    The catalog keeps the views; the two marts are written as fully rebuilt
+    tables in the same database.
     """
-    albums = warehouse.source(spark, db, "albums")
-    artists = warehouse.source(spark, db, "artists")
-    tracks = warehouse.source(spark, db, "tracks")
-    features = warehouse.source(spark, db, "features")
     views = {
-        "stg_albums": warehouse.as_view(stg_albums(albums), f"{db}_stg_albums"),
-        "stg_artists": warehouse.as_view(stg_artists(artists), f"{db}_stg_artists"),
-        "stg_tracks": warehouse.as_view(stg_tracks(tracks), f"{db}_stg_tracks"),
-        "stg_features": warehouse.as_view(stg_features(features), f"{db}_stg_features"),
+        f"stg_{table}": warehouse.publish_view(spark, db, f"stg_{table}", table, columns)
+        for table, columns in STAGING.items()
     }
     fact = marts.fact_tracks(views["stg_tracks"], views["stg_features"], views["stg_albums"], views["stg_artists"])
     dim = marts.dim_track_popularity(views["stg_tracks"], views["stg_albums"])

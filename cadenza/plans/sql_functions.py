@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.schemas import KEY_LABELS, NO_KEY
+from cadenza.functions.sql import key_label
 from cadenza.sources import tables
 
 
 def register_key_label(spark: SparkSession, name: str = "key_label") -> None:
     """Register the SQL function ``name``: the musical key label of a number or text, never NULL."""
-    labels = " ".join(f"WHEN {k} THEN '{label}'" for k, label in enumerate(KEY_LABELS))
     number = "round(try_cast(trim(pitch) AS DECIMAL(38, 18)))"
     spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(pitch STRING) RETURNS STRING RETURN CASE {number} {labels} ELSE '{NO_KEY}' END"
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(pitch STRING) RETURNS STRING RETURN {key_label(number)}"
     )
 
 

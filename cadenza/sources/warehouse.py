@@ -80,6 +80,12 @@ def as_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_view(spark: SparkSession, db: str, name: str, table: str, columns: Sequence[str]) -> DataFrame:
+    """Publish SQL ``columns`` of ``db.table`` as a view that the catalog keeps for every session."""
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS SELECT {', '.join(columns)} FROM {db}.{table}")
+    return spark.table(f"{db}.{name}")
+
+
 def source(spark: SparkSession, db: str, name: str) -> DataFrame:
     """Read a warehouse table by its logical name."""
     return spark.table(f"{db}.{name}")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators.clean import clean_albums, clean_features
-from cadenza.plans import current, loads
+from cadenza.plans import analytics, current, loads
 from cadenza.sources import tables, warehouse
 from cadenza.sources.merged import merge_rows
 from tests.compare import assert_same_rows, rows_of_spark
@@ -64,3 +64,7 @@ def test_rebuilt_models_are_identical(spark, tmp_path):
     assert set(first) == set(loads.MODELS) and all(first.values())
     for name in first:
         assert_same_rows(first[name], second[name])
+    other = spark.newSession()
+    assert other.table("rebuilt.stg_features").count() == len(first["stg_features"])
+    stored = analytics.tracks_per_year(other.table("rebuilt.facts_tracks"))
+    assert_same_rows(rows_of_spark(stored), rows_of_spark(analytics.tracks_per_year_job(spark, f"{data_root()}/odd")))
