@@ -35,6 +35,9 @@ MAX_LABELLED = 20_000
 MAX_INDICATORS = 600
 #: An indicator occurs in so many toxic documents at least, and is so many times likelier there.
 MIN_TOXIC, MIN_RATIO = 5, 8.0
+#: It also occurs in this share of the toxic documents. Rarer words are typical by chance, as
+#: where one long toxic text has many copies, and a long clean text would hold many of them.
+MIN_SHARE = 0.02
 #: Lengths of the word beginnings looked at besides whole words.
 BEGINNINGS = (4, 5, 6)
 LEXICONS = 24
@@ -71,7 +74,7 @@ def typical_indicators(sample: DataFrame, n_toxic: int, n_clean: int) -> list[by
     seen = sample.select("text", "toxic").mapInArrow(_labelled_words, "indicator binary, toxic int")
     counts = seen.groupBy("indicator").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
     ratio = ((F.col("t") + 0.5) / (n_toxic + 1)) / ((F.col("c") + 0.5) / (n_clean + 1))
-    typical = counts.where((F.col("t") >= MIN_TOXIC) & (ratio >= MIN_RATIO))
+    typical = counts.where((F.col("t") >= max(MIN_TOXIC, MIN_SHARE * n_toxic)) & (ratio >= MIN_RATIO))
     return [bytes(r["indicator"]) for r in typical.orderBy(F.desc("t"), "c", "indicator").limit(MAX_INDICATORS).collect()]
 
 
