@@ -22,7 +22,9 @@ from cadenza.operators.upsert import (
 from cadenza.schemas import AUDIO_MEASURES
 from cadenza.session import new_run_dir
 from cadenza.sources import tables
-from cadenza.sources.merged import merge_rows
+from cadenza.sources.merged import merge_rows, read_merged
+
+WITHDRAWN = "id string, change string, name string, artist_popularity bigint, followers bigint, extracted_at timestamp"
 
 
 # ---------------------------------------------------------------- merges into the warehouse
@@ -49,6 +51,30 @@ def merge_artists(artist_rows: DataFrame, table: str) -> DataFrame:
     return merge_rows(rows, table, "id", _artists_with_lineage).select(*ARTIST_COLUMNS)
 
 
+def withdraw_artist_extract(artist_rows: DataFrame, table: str, source_file: str) -> DataFrame:
+    """Take a faulty extract file back out of the current artists stored at ``table``.
+
+    Artists whose current row came from that file return to their newest row in the other
+    files of ``artist_rows``, or leave the table. Returns the artists that changed:
+    'restored' with their present values, or 'removed'.
+    """
+    stored = read_merged(artist_rows.sparkSession, table)
+    if stored is None:
+        return artist_rows.sparkSession.createDataFrame([], WITHDRAWN)
+    before = stored.where(F.col("source_file") == source_file).select(*ARTIST_COLUMNS, "source_file")
+    others = artist_rows.where(~F.col("source_file").eqNullSafe(source_file)).join(before.select("id"), "id", "left_semi")
+    # The faulty rows go along so that their buckets are rewritten even where nothing replaces them.
+    rows = before.unionByName(others.select(*before.columns))
+    remaining = lambda df: _artists_with_lineage(df.where(~F.col("source_file").eqNullSafe(source_file)))
+    after = merge_rows(rows, table, "id", remaining).select(F.struct(*ARTIST_COLUMNS).alias("now"))
+    joined = before.select("id", F.struct(*ARTIST_COLUMNS).alias("was")).join(after, F.col("id") == F.col("now.id"), "left")
+    return joined.where(~F.col("was").eqNullSafe(F.col("now"))).select(
+        "id",
+        F.when(F.col("now").isNull(), "removed").otherwise("restored").alias("change"),
+        *[F.col(f"now.{c}").alias(c) for c in ("name", "artist_popularity", "followers", "extracted_at")],
+    )
+
+
 def merge_tracks(track_rows: DataFrame, table: str) -> DataFrame:
     """Merge track extracts into the current tracks stored at ``table``."""
     rows = track_rows.where(F.col("id").isNotNull()).select(*TRACK_COLUMNS, "source_file")
@@ -72,6 +98,13 @@ def upsert_artists_by_extract_job(spark: SparkSession, base_dir: str) -> DataFra
     return merge_artists(tables.artist_rows(spark, base_dir), new_run_dir(spark, "upsert_artists"))
 
 
+def withdraw_artist_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge all artist extracts, then withdraw the file with the last name."""
+    rows, table = tables.artist_rows(spark, base_dir), new_run_dir(spark, "withdraw_artists")
+    merge_artists(rows, table)
+    return withdraw_artist_extract(rows, table, rows.agg(F.max("source_file")).first()[0])
+
+
 def upsert_tracks_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge track extracts into one current row per track id."""
     return merge_tracks(tables.track_rows(spark, base_dir), new_run_dir(spark, "upsert_tracks"))

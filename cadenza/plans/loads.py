@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.operators.clean import clean_albums, clean_artists, clean_features
+from cadenza.operators.clean import clean
 from cadenza.operators.staging import STAGING
-from cadenza.plans import marts
+from cadenza.plans import analytics, marts
 from cadenza.schemas import CLUSTER_IDS, CLUSTER_KEYS, RAW_TABLES
 from cadenza.session import new_run_dir
 from cadenza.sources import lake, tables, warehouse
@@ -112,10 +113,7 @@ def transform(spark: SparkSession, db: str) -> dict[str, DataFrame]:
     The catalog keeps the views; the two marts are written as fully rebuilt
     tables in the same database.
     """
-    views = {
-        f"stg_{table}": warehouse.publish_view(spark, db, f"stg_{table}", table, columns)
-        for table, columns in STAGING.items()
-    }
+    views = {view: spark.table(f"{db}.{view}") for view in publish_staging_views(spark, db)}
     fact = marts.fact_tracks(views["stg_tracks"], views["stg_features"], views["stg_albums"], views["stg_artists"])
     dim = marts.dim_track_popularity(views["stg_tracks"], views["stg_albums"])
     # The two marts are independent; build them side by side.
@@ -127,22 +125,70 @@ def transform(spark: SparkSession, db: str) -> dict[str, DataFrame]:
 
 def model_row_counts(models: dict[str, DataFrame]) -> DataFrame:
     """One row per model with its row count, computed by Spark in one job."""
-    from functools import reduce
-
     parts = [df.select(F.lit(name).alias("model")) for name, df in models.items()]
     return reduce(DataFrame.unionByName, parts).groupBy("model").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def transform_warehouse_models_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the raw tables as warehouse tables (cleaned as the ingest would),
-    then run the transform; report rows per model."""
-    db = warehouse.run_database(spark, "transform")
-    cleaners = {"albums": clean_albums, "artists": clean_artists, "features": clean_features, "tracks": lambda d: d}
+def load_raw_tables(spark: SparkSession, base_dir: str, db: str) -> None:
+    """Load the four raw tables, cleaned as the ingest would, as warehouse tables."""
     with ThreadPoolExecutor(max_workers=4) as pool:
-        loads = [
-            pool.submit(load_entity, fn(tables.read_raw(spark, base_dir, entity)), db, entity)
-            for entity, fn in cleaners.items()
-        ]
+        loads = [pool.submit(load_entity, clean(entity, tables.read_raw(spark, base_dir, entity)), db, entity) for entity in RAW_TABLES]
         for done in loads:
             done.result()
+
+
+def transform_warehouse_models_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the raw tables as warehouse tables, then run the transform; report rows per model."""
+    db = warehouse.run_database(spark, "transform")
+    load_raw_tables(spark, base_dir, db)
     return model_row_counts(transform(spark, db))
+
+
+def publish_staging_views(spark: SparkSession, db: str) -> list[str]:
+    """Publish the staging models over the warehouse tables of ``db`` as views that every session can read.
+
+    A view names its table, so it shows whatever was last loaded. Returns the views' names.
+    """
+    for table, columns in STAGING.items():
+        warehouse.publish_view(spark, db, f"stg_{table}", table, columns)
+    return [f"stg_{table}" for table in STAGING]
+
+
+def publish_staging_views_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the staging views over the raw tables, then describe them as another session sees them."""
+    db = warehouse.run_database(spark, "staging")
+    load_raw_tables(spark, base_dir, db)
+    views, reader = publish_staging_views(spark, db), spark.newSession()
+    seen = [
+        reader.table(f"{db}.{view}").agg(F.count("*").alias("n_rows"), F.countDistinct("id").alias("n_ids")).select(
+            F.lit(view).alias("view_name"), F.lit(len(reader.table(f"{db}.{view}").columns)).alias("n_columns"), "n_rows", "n_ids"
+        )
+        for view in views
+    ]
+    return reduce(DataFrame.unionByName, seen)
+
+
+# ---------------------------------------------------------------- dashboard
+
+
+def refresh_dashboard_tables(fact: DataFrame, feature_rows: DataFrame, db: str) -> dict[str, DataFrame]:
+    """Store the fact, and from it and the same feature rows one table for each chart of the dashboard."""
+    stored = warehouse.as_table(fact, db, "facts_tracks")
+    answers = {
+        "album_types_by_artist": analytics.album_types_by_artist(stored),
+        "tracks_per_year": analytics.tracks_per_year(stored),
+        "top_albums_by_tracks": analytics.top_albums_by_tracks(stored),
+        "top_artists_by_tracks": analytics.top_artists_by_tracks(stored),
+        "audio_feature_profile": analytics.audio_feature_profile(feature_rows),
+        "audio_key_distribution": analytics.audio_key_distribution(feature_rows),
+    }
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        return dict(zip(answers, pool.map(lambda name: warehouse.as_table(answers[name], db, name), answers)))
+
+
+def refresh_dashboard_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the dashboard's tables from the raw tables and report their rows."""
+    db = warehouse.run_database(spark, "dashboard")
+    charts = refresh_dashboard_tables(marts.fact_tracks_job(spark, base_dir), tables.feature_rows(spark, base_dir), db)
+    counts = [df.agg(F.count("*").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name, df in charts.items()]
+    return reduce(DataFrame.unionByName, counts)

@@ -118,7 +118,7 @@ def column_null_profile(named_tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _utc_day(ts: str) -> F.Column:
+def utc_day(ts: str) -> F.Column:
     """Calendar day of a timestamp in UTC, independent of the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / micros_per_day).cast("int"))
@@ -129,7 +129,7 @@ def extract_volume_by_month(named_tables: dict[str, DataFrame]) -> DataFrame:
     parts = [
         df.select(
             F.lit(name).alias("table_name"),
-            F.trunc(_utc_day("extracted_at"), "month").alias("extract_month"),
+            F.trunc(utc_day("extracted_at"), "month").alias("extract_month"),
             "source_file",
         )
         for name, df in named_tables.items()
@@ -140,9 +140,37 @@ def extract_volume_by_month(named_tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def fact_load_reconciliation(album_rows: DataFrame, track_rows: DataFrame, feature_rows: DataFrame, artist_rows: DataFrame) -> DataFrame:
+    """What became of each extract file's album rows in the fact: loaded, or lost for which reason.
+
+    Repeated ids on the other side multiply fact rows, so they are counted first and the
+    join itself never multiplies.
+    """
+    per_id = lambda rows, name: rows.where("id IS NOT NULL").groupBy("id").agg(F.count("*").alias(name))
+    albums = album_rows.groupBy("source_file", "track_id", "artist_id").agg(F.count("*").alias("n"))
+    for rows, key, name in ((track_rows, "track_id", "tracks"), (feature_rows, "track_id", "features"), (artist_rows, "artist_id", "artists")):
+        albums = albums.join(per_id(rows, name).withColumnRenamed("id", key), key, "left")
+    n, lost = F.col("n"), lambda condition: F.sum(F.when(F.expr(condition), F.col("n")).otherwise(0))
+    return albums.groupBy("source_file").agg(
+        F.sum(n).alias("n_rows"),
+        lost("track_id IS NULL").alias("n_no_track_id"),
+        lost("track_id IS NOT NULL AND tracks IS NULL").alias("n_unknown_track"),
+        lost("tracks IS NOT NULL AND features IS NULL").alias("n_no_features"),
+        lost("tracks IS NOT NULL AND features IS NOT NULL").alias("n_loaded"),
+        F.coalesce(F.sum(n * F.col("tracks") * F.col("features") * F.coalesce("artists", F.lit(1))), F.lit(0)).alias("n_fact_rows"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def fact_load_reconciliation_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Album rows of each extract file by what became of them in the fact."""
+    return fact_load_reconciliation(
+        tables.album_rows(spark, base_dir), tables.track_rows(spark, base_dir), tables.feature_rows(spark, base_dir), tables.artist_rows(spark, base_dir)
+    )
+
+
 def orphan_album_tracks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Album-listed track ids without a track row."""
     return orphan_album_tracks(tables.album_rows(spark, base_dir), tables.track_rows(spark, base_dir))

@@ -555,3 +555,83 @@ RELEASE_WEEKDAY_PROFILE = (
     "SELECT CAST(isodow(d) AS INTEGER) AS iso_weekday, CAST(month(d) AS INTEGER) AS month, "
     "count(DISTINCT album_id) AS n_albums FROM d WHERE d IS NOT NULL GROUP BY 1, 2"
 )
+
+# ------------------------------------------------------------------ editions, credits, growth, load checks
+
+ALBUM_EDITIONS = """
+WITH listed AS (SELECT DISTINCT album_id, track_id FROM album_rows WHERE track_id IS NOT NULL AND album_id IS NOT NULL),
+sizes AS (SELECT album_id, count(*) AS n FROM listed GROUP BY album_id),
+pairs AS (SELECT a.album_id, b.album_id AS other, count(*) AS n_shared FROM listed a JOIN listed b USING (track_id)
+          WHERE a.album_id <> b.album_id GROUP BY ALL),
+measured AS (SELECT p.album_id, other, n_shared, n_shared / (s.n + o.n - n_shared) AS overlap
+             FROM pairs p JOIN sizes s ON s.album_id = p.album_id JOIN sizes o ON o.album_id = p.other)
+SELECT album_id, other, n_shared, overlap FROM measured WHERE overlap >= 0.5
+QUALIFY row_number() OVER (PARTITION BY album_id ORDER BY overlap DESC, other) = 1
+"""
+
+FACT_LOAD_RECONCILIATION = f"""
+WITH marked AS (
+  SELECT source_file, track_id, track_id IN (SELECT id FROM track_rows WHERE id IS NOT NULL) AS known,
+         track_id IN (SELECT id FROM feature_rows WHERE id IS NOT NULL) AS heard FROM album_rows),
+multiplied AS (
+  SELECT a.source_file, count(*) AS n FROM album_rows a JOIN track_rows t ON t.id = a.track_id JOIN feature_rows f ON f.id = a.track_id
+  LEFT JOIN artist_rows r ON r.id = a.artist_id GROUP BY a.source_file)
+SELECT m.source_file, count(*), count(*) FILTER (track_id IS NULL), count(*) FILTER (NOT known), count(*) FILTER (known AND NOT heard),
+       count(*) FILTER (known AND heard), coalesce(any_value(x.n), 0)
+FROM marked m LEFT JOIN multiplied x ON x.source_file IS NOT DISTINCT FROM m.source_file GROUP BY m.source_file
+"""
+
+CATALOGUE_BY_MONTH_END = """
+WITH months AS (SELECT DISTINCT date_trunc('month', extracted_at)::DATE AS month FROM
+  (SELECT extracted_at FROM album_rows UNION ALL SELECT extracted_at FROM artist_rows UNION ALL SELECT extracted_at FROM track_rows)
+  WHERE extracted_at IS NOT NULL),
+al AS (SELECT month, count(DISTINCT album_id) AS n FROM months LEFT JOIN album_rows ON extracted_at < month + INTERVAL 1 MONTH GROUP BY month),
+ar AS (SELECT month, id, artist_popularity AS p FROM months JOIN artist_rows ON extracted_at < month + INTERVAL 1 MONTH WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY month, id ORDER BY extracted_at DESC, source_file DESC) = 1),
+tr AS (SELECT month, id, track_popularity AS p FROM months JOIN track_rows ON extracted_at < month + INTERVAL 1 MONTH WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY month, id ORDER BY extracted_at DESC, source_file DESC, track_popularity DESC NULLS LAST) = 1)
+SELECT month, al.n, coalesce(x.n, 0), coalesce(y.n, 0), x.p, y.p FROM al
+LEFT JOIN (SELECT month, count(*) AS n, avg(p) AS p FROM ar GROUP BY month) x USING (month)
+LEFT JOIN (SELECT month, count(*) AS n, avg(p) AS p FROM tr GROUP BY month) y USING (month)
+"""
+
+_KEY = "trim(regexp_replace(lower(nfc_normalize({})), '[\\s\\x{{00A0}}]+', ' ', 'g'))"
+
+TRACK_CREDITS = f"""
+WITH unpivoted AS (SELECT album_id, track_id, artist_id, unnest(range(12)) AS position,
+    unnest([{', '.join(f'artist_{i}' for i in range(12))}]) AS credited_name FROM album_rows WHERE track_id IS NOT NULL),
+current AS ({CURRENT_ARTISTS}),
+named AS (SELECT {_KEY.format('name')} AS key, min(id) AS id FROM current WHERE name IS NOT NULL GROUP BY key HAVING count(*) = 1)
+SELECT DISTINCT album_id, track_id, position::INTEGER, credited_name,
+  CASE WHEN position = 0 AND artist_id IN (SELECT id FROM current) THEN artist_id ELSE named.id END
+FROM unpivoted LEFT JOIN named ON named.key = {_KEY.format('credited_name')} WHERE credited_name IS NOT NULL
+"""
+
+_STATE = "id, name, artist_popularity, artist_genres, followers, genre_0, genre_1, genre_2, genre_3, genre_4, extracted_at"
+
+WITHDRAW_ARTIST_EXTRACT = f"""
+WITH everything AS ({CURRENT_ARTISTS}),
+others AS ({CURRENT_ARTISTS.replace("WHERE id IS NOT NULL", "WHERE id IS NOT NULL AND source_file IS DISTINCT FROM (SELECT max(source_file) FROM artist_rows)")}),
+changed AS (SELECT id FROM (SELECT {_STATE} FROM everything EXCEPT SELECT {_STATE} FROM others))
+SELECT c.id, CASE WHEN o.id IS NULL THEN 'removed' ELSE 'restored' END, o.name, o.artist_popularity, o.followers, o.extracted_at
+FROM changed c LEFT JOIN others o ON o.id = c.id
+"""
+
+PUBLISH_STAGING_VIEWS = """
+SELECT 'stg_albums', 19, count(*), count(DISTINCT album_id) FROM album_rows UNION ALL
+SELECT 'stg_artists', 10, count(*), count(DISTINCT id) FROM artist_rows UNION ALL
+SELECT 'stg_tracks', 3, count(*), count(DISTINCT id) FROM track_rows UNION ALL
+SELECT 'stg_features', 15, count(*), count(DISTINCT id) FROM feature_rows
+"""
+
+REFRESH_DASHBOARD_TABLES = " UNION ALL ".join(
+    f"SELECT '{name}', count(*) FROM ({sql})"
+    for name, sql in {
+        "album_types_by_artist": ALBUM_TYPES_BY_ARTIST,
+        "tracks_per_year": TRACKS_PER_YEAR,
+        "top_albums_by_tracks": TOP_ALBUMS_BY_TRACKS,
+        "top_artists_by_tracks": TOP_ARTISTS_BY_TRACKS,
+        "audio_feature_profile": AUDIO_FEATURE_PROFILE,
+        "audio_key_distribution": AUDIO_KEY_DISTRIBUTION,
+    }.items()
+)

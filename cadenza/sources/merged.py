@@ -27,13 +27,14 @@ _LOG = "_buckets"
 def _newest_buckets(spark: SparkSession, path: str) -> tuple[int | None, dict[int, str]]:
     """How many buckets the table is cut into, and the folder of each that holds rows."""
     try:
-        log = spark.read.schema("version string, bucket int, buckets int").json(f"{path}/{_LOG}")
+        log = spark.read.schema("version string, bucket int, buckets int, emptied boolean").json(f"{path}/{_LOG}")
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None, {}
         raise
-    rows = log.groupBy("bucket", "buckets").agg(F.max("version").alias("version")).collect()
-    return (rows[0]["buckets"] if rows else None), {r["bucket"]: f"{path}/{r['version']}/bucket={r['bucket']}" for r in rows}
+    rows = log.groupBy("bucket", "buckets").agg(F.max("version").alias("version"), F.max_by("emptied", "version").alias("emptied")).collect()
+    held = {r["bucket"]: f"{path}/{r['version']}/bucket={r['bucket']}" for r in rows if not r["emptied"]}
+    return (rows[0]["buckets"] if rows else None), held
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
@@ -64,8 +65,10 @@ def merge_rows(
         # Rebalancing splits a large bucket over several tasks and joins small ones into one.
         kept = reduce_fn(rows).withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
         kept.write.partitionBy("bucket").parquet(f"{path}/{version}")
-        held = F.explode(F.array(*map(F.lit, touched))).alias("bucket")
-        log = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), held, F.lit(buckets).alias("buckets"))
+        # A bucket whose rows were all dropped has no files.
+        written = {file.rsplit("/", 2)[-2] for file in spark.read.schema(kept.schema).parquet(f"{path}/{version}").inputFiles()}
+        held = F.inline(F.array(*[F.struct(F.lit(b).alias("bucket"), F.lit(f"bucket={b}" not in written).alias("emptied")) for b in touched]))
+        log = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), F.lit(buckets).alias("buckets"), held)
         log.write.mode("append").json(f"{path}/{_LOG}")
     table = read_merged(spark, path)
     return spark.createDataFrame([], incoming.schema) if table is None else table

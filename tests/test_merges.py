@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.clean import clean_albums, clean_features
 from cadenza.plans import analytics, current, loads
 from cadenza.sources import tables, warehouse
-from cadenza.sources.merged import merge_rows
+from cadenza.sources.merged import merge_rows, read_merged
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_root
 
@@ -68,3 +69,20 @@ def test_rebuilt_models_are_identical(spark, tmp_path):
     assert other.table("rebuilt.stg_features").count() == len(first["stg_features"])
     stored = analytics.tracks_per_year(other.table("rebuilt.facts_tracks"))
     assert_same_rows(rows_of_spark(stored), rows_of_spark(analytics.tracks_per_year_job(spark, f"{data_root()}/odd")))
+
+
+def test_withdrawn_file_leaves_no_trace(spark, tmp_path):
+    """Made-up extracts: 'a' returns to its older row, 'b' has none; a second withdrawal changes nothing."""
+    schema = "id string, name string, artist_popularity bigint, artist_genres string, followers bigint, " + "".join(
+        f"genre_{i} string, " for i in range(5)
+    ) + "source_file string, extracted_at timestamp"
+    row = lambda id_, popularity, file, day: (id_, id_.upper(), popularity, "[]", 5, *[None] * 5, file, dt.datetime(2023, 1, day))
+    rows = spark.createDataFrame([row("a", 10, "f1", 1), row("a", 90, "f2", 2), row("b", 50, "f2", 2)], schema)
+    table = str(tmp_path / "artists")
+    current.merge_artists(rows, table)
+    changed = current.withdraw_artist_extract(rows, table, "f2")
+    assert sorted((r["id"], r["change"], r["artist_popularity"]) for r in changed.collect()) == [("a", "restored", 10), ("b", "removed", None)]
+    assert [(r["id"], r["artist_popularity"]) for r in read_merged(spark, table).collect()] == [("a", 10)]
+    assert current.withdraw_artist_extract(rows, table, "f2").count() == 0
+    current.merge_artists(rows.where("id = 'b'"), table)
+    assert read_merged(spark, table).count() == 2

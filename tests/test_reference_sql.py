@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.plans import analytics, building_blocks as bb, cleaning, insights, current, ingest, loads, marts, quality
+from cadenza.plans import analytics, building_blocks as bb, cleaning, credits, current, editions, growth, ingest, insights, loads, marts, quality
 from cadenza.plans import reference_sql as R
 from cadenza.streaming import aggregates as streams
 from tests.compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -92,6 +92,13 @@ CASES = {
     "explicit_share_by_genre": (insights.explicit_share_by_genre_job, R.EXPLICIT_SHARE_BY_GENRE),
     "track_duration_histogram": (insights.track_duration_histogram_job, R.TRACK_DURATION_HISTOGRAM),
     "label_artist_concentration": (insights.label_artist_concentration_job, R.LABEL_ARTIST_CONCENTRATION),
+    "album_editions": (editions.album_editions_job, R.ALBUM_EDITIONS),
+    "fact_load_reconciliation": (quality.fact_load_reconciliation_job, R.FACT_LOAD_RECONCILIATION),
+    "catalogue_by_month_end": (growth.catalogue_by_month_end_job, R.CATALOGUE_BY_MONTH_END),
+    "track_credits": (credits.track_credits_job, R.TRACK_CREDITS),
+    "withdraw_artist_extract": (current.withdraw_artist_extract_job, R.WITHDRAW_ARTIST_EXTRACT),
+    "publish_staging_views": (loads.publish_staging_views_job, R.PUBLISH_STAGING_VIEWS),
+    "refresh_dashboard_tables": (loads.refresh_dashboard_tables_job, R.REFRESH_DASHBOARD_TABLES),
     "release_weekday_profile": (insights.release_weekday_profile_job, R.RELEASE_WEEKDAY_PROFILE),
 }
 
