@@ -1,6 +1,7 @@
 """Score texts for toxicity with a linear classifier trained by weak supervision.
 
-1. Labelled documents show which words and word beginnings are typical of toxic text.
+1. Labelled documents show which words, word beginnings and frequent beginnings are typical
+   of toxic text.
 2. These indicators are dealt into many small lexicons. Lexicons and some patterns vote on
    each labelled document, beside the annotator.
 3. A generative label model estimates how often each voter is right, and how strongly
@@ -17,6 +18,7 @@ of both kinds every score is the share of toxic ones, or 0 without any.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -34,12 +36,15 @@ MAX_LABELLED = 20_000
 #: Indicators the classifier may use.
 MAX_INDICATORS = 600
 #: An indicator occurs in so many toxic documents at least, and is so many times likelier there.
-MIN_TOXIC, MIN_RATIO = 5, 8.0
+MIN_TOXIC, MIN_RATIO = 5, 16.0
 #: It also occurs in this share of the toxic documents. Rarer words are typical by chance, as
 #: where one long toxic text has many copies, and a long clean text would hold many of them.
-MIN_SHARE = 0.02
+MIN_SHARE = 0.03
 #: Lengths of the word beginnings looked at besides whole words.
 BEGINNINGS = (4, 5, 6)
+#: A beginning is frequent if this share of the text's words has it. Word stems that long clean
+#: texts hold once by chance are telling where they keep coming back.
+FREQUENT = 0.01
 LEXICONS = 24
 #: How often the annotator is taken to be right.
 ANNOTATOR = 0.97
@@ -57,9 +62,15 @@ PATTERNS = (
 
 
 def indicators_of(text: bytes) -> set[bytes]:
-    """The text's words, and their beginnings marked by ``*``."""
-    words = set(text.translate(LETTERS).split())
-    return words.union(*({w[:n] + b"*" for w in words if len(w) >= n} for n in BEGINNINGS))
+    """The text's words, their beginnings marked by ``*``, and frequent beginnings marked by ``**``."""
+    words = text.translate(LETTERS).split()
+    found = set(words)
+    for n in BEGINNINGS:
+        for start, times in Counter(w[:n] for w in words if len(w) >= n).items():
+            found.add(start + b"*")
+            if times >= FREQUENT * len(words):
+                found.add(start + b"**")
+    return found
 
 
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,13 +91,23 @@ def typical_indicators(sample: DataFrame, n_toxic: int, n_clean: int) -> list[by
 
 def finder(indicators: dict[bytes, T]) -> Callable[[bytes], set[T]]:
     """Function from a text to the values of the indicators in it, all found in one pass over the text."""
-    machine = ahocorasick.Automaton()
+    machine, meanings = ahocorasick.Automaton(), defaultdict(list)
     for indicator, value in indicators.items():
-        machine.add_word(" " + (indicator[:-1] if indicator.endswith(b"*") else indicator + b" ").decode("latin-1"), value)
+        stem = indicator.rstrip(b"*")
+        meanings[" " + (stem if stem != indicator else stem + b" ").decode("latin-1")].append((indicator.endswith(b"**"), value))
+    for pattern in meanings:
+        machine.add_word(pattern, pattern)
     if not indicators:
         return lambda text: set()
     machine.make_automaton()
-    return lambda text: {value for _, value in machine.iter(f" {text.translate(LETTERS).decode('latin-1')} ")}
+
+    def find(text: bytes) -> set[T]:
+        letters = text.translate(LETTERS)
+        times = Counter(pattern for _, pattern in machine.iter(f" {letters.decode('latin-1')} "))
+        often = FREQUENT * len(letters.split()) if times else 0
+        return {value for pattern, n in times.items() for frequent, value in meanings[pattern] if not frequent or n >= often}
+
+    return find
 
 
 def _hits(known: dict[bytes, int]) -> Callable:
