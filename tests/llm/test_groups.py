@@ -94,10 +94,9 @@ def expected_lines(texts: dict, min_words: int) -> dict:
             for b in range(a, len(lines)):
                 total += len(lines[b][1].split())
                 if total >= min_words:
-                    stretch = tuple(x for _, x in lines[a : b + 1])
-                    if first.setdefault(stretch, (i, lines[a][0])) != (i, lines[a][0]):
+                    run = tuple(x for _, x in lines[a : b + 1])
+                    if first.setdefault(run, (i, lines[a][0])) != (i, lines[a][0]):
                         marks.append((i, lines[a][0], lines[b][0]))
-                    break
     gone = {(i, k) for i, a, b in marks for k in range(a, b + 1)}
     return {i: t if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in gone) for i, t in texts.items()}
 
@@ -116,6 +115,14 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).collect() == []
 
 
+def test_later_copies_go_whole(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    texts = [f"{long}\none end", f"a start\n{long}\nother end\n\nlast words", f"a start\n{long}\nother end\n\nlast words", f"new\n{long}\nother end\nnew"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split() for r in line_dedup.drop_repeated_lines(docs).collect()}
+    assert got == {0: texts[0].split(), 1: "a start other end last words".split(), 2: [], 3: ["new", "new"]}
+
+
 def test_packing(spark):
     rng = random.Random(2)
     counts = [0, 1, 4096, 4097, 20_000] + [rng.randrange(1, 3000) for _ in range(800)]
