@@ -169,7 +169,7 @@ def block_masks(radius: int) -> list[int]:
 
 
 def link_fingerprints(folded: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Edges (src, dst) that connect the nodes of every group. ``folded``: one ``node`` for each ``fingerprint``."""
+    """Edges (src, dst) that connect the nodes of every group. ``folded``: one ``node``, never NULL, for each ``fingerprint``."""
     files = F.array(*[F.struct(F.lit(i).alias("pair"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("file")) for i, m in enumerate(block_masks(radius))])
     filed = folded.select("fingerprint", "node", F.inline(files))
     node = folded.schema["node"].dataType.simpleString()
@@ -186,9 +186,10 @@ def near_duplicate_groups(
     kind = docs.schema[id_col].dataType.simpleString()
     narrow.mapInArrow(_fingerprints(words_each), f"id {kind}, fingerprint long").write.parquet(stored)
     found = spark.read.parquet(stored)
-    folded = found.groupBy("fingerprint").agg(F.min("id").alias("node"))
-    groups = connected_components(folded.select("node"), link_fingerprints(folded, radius))
-    named = folded.join(groups, "node").select("fingerprint", F.col("component").alias("group"))
+    # Fingerprints are the nodes, as those of documents without an id link others too.
+    folded = found.groupBy("fingerprint").agg(F.min("id").alias("first")).withColumn("node", F.col("fingerprint"))
+    parts = folded.join(connected_components(folded.select("node"), link_fingerprints(folded, radius)), "node")
+    named = parts.join(parts.groupBy("component").agg(F.min("first").alias("group")), "component").select("fingerprint", "group")
     return found.join(named, "fingerprint", "left").select("id", "fingerprint", "group")
 
 

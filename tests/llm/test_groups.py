@@ -55,6 +55,18 @@ def test_near_duplicate_groups(spark):
     assert simhash.drop_near_duplicates(docs.limit(0)).collect() == []
 
 
+def test_documents_without_id_link_others(spark):
+    texts = made_up_copies(3)
+    prints = {i: expected_fingerprint(t) for i, t in enumerate(texts)}
+    groups = components(prints, simhash.RADIUS)
+    unnamed = set(groups.values())
+    docs = spark.createDataFrame([(None if i in unnamed else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    named = [i for i in prints if i not in unnamed]
+    smallest = {g: min(i for i in named if groups[i] == g) for g in {groups[i] for i in named}}
+    got = {r["id"]: r["group"] for r in simhash.near_duplicate_groups(docs).where("id IS NOT NULL").collect()}
+    assert got == {i: smallest[groups[i]] for i in named}
+
+
 @pytest.mark.parametrize("radius", [0, 1, 3, 6])
 def test_bit_sliced_comparison(radius):
     rng = np.random.default_rng(radius)
