@@ -8,13 +8,12 @@ Prefix-free parsing keeps the work in proportion to the text, not to the suffixe
 * The dictionary holds each distinct phrase once, together with the text that its
   strings run into. Phrases whose trigger is followed by text found nowhere else cannot
   repeat and leave here. A phrase found twice is settled: all its strings repeat.
-* What remains are phrases at the edges of repeated passages. For these the strings of
-  the dictionary are put into the order of their hashes, one row for each suffix that
-  starts in a phrase, and equal neighbours are the repeated ones.
+* What remains are phrases at the edges of repeated passages. For these each string that
+  starts in a phrase is hashed, and hashes found more than once are the repeated strings.
 
-The order is that of 64-bit hashes instead of the alphabet, because only equality
-matters here; it lets Spark sort and count suffixes on all executors, and equal ones are
-added up before they travel.
+No suffix array is built and nothing is put in order, because only equality matters here:
+Spark groups and counts 64-bit hashes on all executors, and equal ones are added up
+before they travel.
 
 A NULL text counts as empty. A row without an id is neither cut nor a cause to cut others.
 Rows that share an id count as copies of each other if their texts do.
