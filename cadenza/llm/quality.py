@@ -3,8 +3,8 @@
 Lines fail for their punctuation (no sentence ends in them, or they are full of symbols
 and repeated marks), as navigation (full of separators) or as boilerplate (notices and
 site phrases). Lines without words stay. A document is rejected if it has under ten words, if over a fifth of
-its words lie in repeated five-word windows, or if failing lines hold over four
-fifths of its text.
+its words lie in repeated five-word windows, or if failing lines hold over half
+of its text.
 
 A NULL text has no words and is rejected. Everything is DataFrame work.
 """
@@ -22,8 +22,9 @@ SYMBOL = r"[#*$%&|<>]"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: A document is rejected if failing lines hold a larger share of its text.
-MAX_LOST = 0.8
+#: A document is rejected if failing lines hold a larger share of its text. Good short texts
+#: can lose nearly half to a license line; poor ones mostly lose more.
+MAX_LOST = 0.5
 
 SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*(?:\s|$)"""
 #: Separators of navigation lines, symbols and repeated marks. A line fails if they make up over a twelfth of it.
