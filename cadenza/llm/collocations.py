@@ -1,6 +1,6 @@
 """Find word pairs and triples that occur together more often than their parts suggest.
 
-Texts are parsed prefix-free: a hash of each word and its successor picks triggers by
+Texts are parsed prefix-free: a hash of the eight bytes from each word on picks triggers by
 their content alone, and a chunk runs from one trigger to the end of the next. Repeated
 passages thereby fall into equal chunks. The dictionary holds each distinct chunk once
 with its frequency in the parse, and phrases are counted inside distinct chunks, weighted
@@ -19,7 +19,6 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -34,105 +33,103 @@ COVERED_PERCENT = 50
 
 #: Stands for the end of a piece; no word can hold it.
 END = b"."
+BLANK = 0x20
 BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 #: Words from one trigger to the next, on average.
 PERIOD = 32
-#: Distinct chunks or phrases, and word hashes, that a task holds before it passes them on or forgets them.
-HELD = 300_000
+#: Distinct chunks that a task holds before it passes them on, and chunks whose phrases are spelled out at once.
+HELD = 100_000
+SPELLED = 5000
 #: Parts in which each language's phrases are ranked before the best of all parts are.
 PARTS = 256
 UNKNOWN = "und"
 
 
-class WordHashes(dict):
-    """Hash of each word, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= HELD:
-            self.clear()
-        self[word] = value = xxhash.xxh32_intdigest(word)
-        return value
-
-
-def chunks_of(text: bytes, hashes: WordHashes, overlap: int = MAX_WORDS - 1) -> list[bytes]:
+def chunks_of(text: bytes, overlap: int = MAX_WORDS - 1) -> list[bytes]:
     """Chunks of a text in order. Each ends with the ``overlap`` words that start the next; the last ends with marks."""
     words = text.lower().translate(BREAKS).replace(b"\n", b" . ").split()
     if not words:
         return []
-    words += [END] * overlap
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    window = np.zeros(len(words) - overlap, np.uint64)
-    for k in range(overlap):
-        window = window * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + len(window)]
-    window = (window ^ (window >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-    cuts = np.flatnonzero((window >> np.uint64(32)) % np.uint64(PERIOD) == 0).tolist()
-    starts = [0, *(c for c in cuts if c), len(window)]
-    return [b" ".join(words[a : b + overlap]) for a, b in zip(starts, starts[1:])]
-
-
-def add_phrases(chunk: bytes, times: int, counts: Counter, max_words: int = MAX_WORDS) -> None:
-    """Add the words and phrases that belong to a chunk found ``times`` times."""
-    words = chunk.split(b" ")
-    n = len(words) - max_words + 1
-    for size in range(1, max_words + 1):
-        found = zip(*(words[k : k + n] for k in range(size)))
-        if times == 1:
-            counts.update(found)
-        else:
-            for phrase in found:
-                counts[phrase] += times
-
-
-def _batches(counts: dict[str, Counter], names: list[str]) -> Iterator[pa.RecordBatch]:
-    for lang, found in counts.items():
-        keys = pa.array(list(found), pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()), keys, pa.array(list(found.values()), pa.int64())], names)
-    counts.clear()
+    line = b" ".join(words + [END] * overlap)
+    padded = np.frombuffer(line + bytes(8), np.uint8)
+    starts = np.concatenate([[0], np.flatnonzero(padded == BLANK) + 1, [len(line) + 1]])
+    seen = np.ndarray(len(line), "<u8", padded, strides=(1,))[starts[: len(words)]]
+    seen = (seen ^ (seen >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    cuts = np.flatnonzero((seen >> np.uint64(40)) % np.uint64(PERIOD) == 0)
+    first = np.concatenate([[0], cuts[cuts > 0], [len(words)]])
+    return [line[a:b] for a, b in zip(starts[first[:-1]].tolist(), (starts[first[1:] + overlap] - 1).tolist())]
+
+
+def phrases_in(chunks: list[bytes], max_words: int = MAX_WORDS) -> tuple[np.ndarray, pa.Array]:
+    """For each word that belongs to a chunk, the chunk's place and the phrase of up to ``max_words`` words from there on."""
+    line = b" ".join(chunks) + b" "
+    data = np.frombuffer(line, np.uint8)
+    ends = np.flatnonzero(data == BLANK)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    mark = data[starts] == END[0]
+    chunk = np.searchsorted(np.cumsum([len(c) + 1 for c in chunks]) - 1, ends)
+    at = np.flatnonzero(~mark[: len(mark) - max_words + 1] & (chunk[: len(chunk) - max_words + 1] == chunk[max_words - 1 :]))
+    last, open_ = at.copy(), np.ones(len(at), bool)
+    for k in range(1, max_words):
+        open_ &= ~mark[at + k]
+        last += open_
+    sizes = ends[last] - starts[at]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    spelled = data[np.repeat(starts[at] - offsets[:-1], sizes) + np.arange(offsets[-1])]
+    return chunk[at], pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spelled))
 
 
 def _chunker(overlap: int) -> Callable:
     """Chunks of the texts with their numbers, added up within the task as far as memory allows."""
 
+    def passed_on(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            columns = [pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "chunk", "times"])
+        counts.clear()
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), defaultdict(Counter)
+        counts: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                counts[lang].update(chunks_of(text.as_py() or b"", hashes, overlap))
-                if sum(map(len, counts.values())) * PERIOD > HELD:
-                    yield from _batches(counts, ["lang", "chunk", "times"])
-        yield from _batches(counts, ["lang", "chunk", "times"])
+                counts[lang].update(chunks_of(text.as_py() or b"", overlap))
+            if sum(map(len, counts.values())) > HELD:
+                yield from passed_on(counts)
+        yield from passed_on(counts)
 
     return scan
 
 
-def _spelled(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-    """Phrases as text without those that cross an end, and the number of all words under the empty phrase."""
-    for lang, found in counts.items():
-        kept = Counter({b" ".join(phrase): n for phrase, n in found.items() if END not in phrase})
-        kept[b""] = sum(n for phrase, n in found.items() if len(phrase) == 1 and phrase[0] != END)
-        counts[lang] = kept
-    yield from _batches(counts, ["lang", "phrase", "times"])
+def _speller(max_words: int) -> Callable:
+    """Phrases of the dictionary, each as often as its chunk."""
 
-
-def _counter(max_words: int) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = defaultdict(Counter)
         for batch in batches:
-            for lang, chunk, times in zip(batch.column("lang").to_pylist(), batch.column("chunk"), batch.column("times").to_pylist()):
-                add_phrases(chunk.as_py().encode(), times, counts[lang], max_words)
-                if sum(map(len, counts.values())) > HELD:
-                    yield from _spelled(counts)
-        yield from _spelled(counts)
+            for part in (batch.slice(at, SPELLED) for at in range(0, batch.num_rows, SPELLED)):
+                chunk, phrases = phrases_in([c.as_py().encode() for c in part.column("chunk")], max_words)
+                columns = [part.column("lang").take(pa.array(chunk)), phrases, part.column("times").take(pa.array(chunk))]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "times"])
 
     return scan
 
 
-def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS) -> DataFrame:
-    """``lang``, ``phrase`` (words joined by blanks) and ``times``; the empty phrase counts all words."""
+def phrase_counts(
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_words: int = MAX_WORDS, min_times: int = MIN_TIMES
+) -> DataFrame:
+    """``lang``, ``phrase`` (words joined by blanks) and ``times``, from ``min_times`` on; the empty phrase counts all words.
+
+    Only the longest phrase from each word on is spelled out and counted. Its beginnings
+    occur wherever it does, so that theirs are sums of its counts.
+    """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     chunks = texts.mapInArrow(_chunker(max_words - 1), "lang string, chunk string, times long")
     dictionary = chunks.groupBy("lang", "chunk").agg(F.sum("times").alias("times"))
-    return dictionary.mapInArrow(_counter(max_words), "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+    longest = dictionary.mapInArrow(_speller(max_words), "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+    begin = [F.substring_index("phrase", " ", k) for k in range(max_words + 1)]
+    whole = F.when((begin[-1] != begin[-2]) & (F.col("times") >= min_times), begin[-1])
+    begins = F.array(*begin[:2], *[F.when(b != a, b) for a, b in zip(begin[1:], begin[2:-1])], whole)
+    counts = longest.select("lang", F.explode(begins).alias("phrase"), "times").where("phrase IS NOT NULL")
+    return counts.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where((F.col("times") >= min_times) | (F.col("phrase") == ""))
 
 
 def _joined(words: Column, start: Column | int, size: Column | int) -> Column:
@@ -148,7 +145,7 @@ def mine_collocations(
     mostly occur inside a longer one are left out.
     """
     folder = f"{new_run_dir(docs.sparkSession, 'collocations')}/counts"
-    phrase_counts(docs, text_col, lang_col, max_words).where((F.col("times") >= min_times) | (F.col("phrase") == "")).write.parquet(folder)
+    phrase_counts(docs, text_col, lang_col, max_words, min_times).write.parquet(folder)
     counts = docs.sparkSession.read.parquet(folder)
     words = F.split("phrase", " ")
     phrases = counts.where(F.contains("phrase", F.lit(" "))).select("lang", "phrase", F.col("times").alias("a"), words.alias("words"), F.size(words).alias("size"))

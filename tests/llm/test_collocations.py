@@ -55,13 +55,12 @@ def test_equal_to_brute_force(spark, top):
 
 
 def test_chunks_overlap_and_follow_content():
-    hashes = collocations.WordHashes()
     rng = random.Random(1)
     words = [b"w%d" % rng.randint(0, 500) for _ in range(3000)]
-    chunks = [c.split(b" ") for c in collocations.chunks_of(b" ".join(words), hashes)]
+    chunks = [c.split(b" ") for c in collocations.chunks_of(b" ".join(words))]
     assert all(a[-2:] == b[:2] for a, b in zip(chunks, chunks[1:])) and len(chunks) > 50
     assert [w for c in chunks for w in c[:-2]] == words
-    shifted = collocations.chunks_of(b"other start " + b" ".join(words), hashes)
+    shifted = collocations.chunks_of(b"other start " + b" ".join(words))
     assert len({b" ".join(c) for c in chunks} - set(shifted)) <= 1
 
 
