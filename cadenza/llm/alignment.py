@@ -26,7 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +34,11 @@ from cadenza.session import new_run_dir
 
 BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-#: Bytes of text that are aligned at once.
-ALIGNED = 1 << 20
+#: How the byte-level tokenizer splits texts before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Bytes of text that are aligned at once, and documents whose links are rated at once.
+ALIGNED = 1 << 19
+RATED = 200
 #: Separators in the spelling of groups: within one side, between the sides, between groups.
 WITHIN, SIDES, GROUPS = ",", "|", ";"
 
@@ -56,15 +59,14 @@ def _byte_alphabet() -> dict[str, int]:
 
 @lru_cache(maxsize=2)
 def byte_level_encoder(definition: str) -> Encoder:
-    """Encoder of a byte-level tokenizer, from the content of its JSON file."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer, alphabet = tokenizers.Tokenizer.from_str(definition), _byte_alphabet()
-    tokenizer.encode_special_tokens = True
-    vocabulary = json.loads(definition)["model"]["vocab"]
-    spelling = [b""] * (max(vocabulary.values()) + 1)
-    for token, number in vocabulary.items():
-        spelling[number] = bytes(alphabet[c] for c in token)
-    return Encoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)], spelling)
+    """Encoder of a byte-level tokenizer, from the content of its JSON file. Its ids are in the order of its merges."""
+    alphabet = _byte_alphabet()
+    ranks = {bytes(alphabet[c] for c in token): number for token, number in json.loads(definition)["model"]["vocab"].items()}
+    spelling = [b""] * (max(ranks.values()) + 1)
+    for spelled, number in ranks.items():
+        spelling[number] = spelled
+    tokenizer = tiktoken.Encoding("byte level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    return Encoder(lambda texts: [tokenizer.encode_ordinary(f" {t}") for t in texts], spelling)
 
 
 @lru_cache(maxsize=2)
@@ -235,11 +237,14 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     @F.arrow_udf("struct<n_best:long,count_sum:long>")
     def rated(links: pa.Array) -> pa.Array:
         link, n, best = known.value
-        sizes = links.value_lengths().to_numpy(zero_copy_only=False)
-        place = np.searchsorted(link, links.flatten().to_numpy(zero_copy_only=False))
-        ends = np.cumsum(sizes)
-        sums = [np.concatenate([[0], np.cumsum(values[place])]) for values in (best.astype(np.int64), n)]
-        return pa.StructArray.from_arrays([pa.array(s[ends] - s[ends - sizes]) for s in sums], ["n_best", "count_sum"])
+        rows = []
+        for part in (links.slice(at, RATED) for at in range(0, len(links), RATED)):
+            ends = np.cumsum(part.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
+            place = np.searchsorted(link, part.flatten().to_numpy(zero_copy_only=False))
+            sums = [np.concatenate([[0], np.cumsum(values[place], dtype=np.int64)])[ends] for values in (best, n)]
+            rows.append(np.diff(sums, prepend=0, axis=1))
+        n_best, count_sum = np.hstack(rows) if rows else np.zeros((2, 0), np.int64)
+        return pa.StructArray.from_arrays([pa.array(n_best), pa.array(count_sum)], ["n_best", "count_sum"])
 
     return aligned.withColumn("rated", rated("links")).select(*aligned.columns, "rated.*")
 

@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -39,7 +40,7 @@ BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 PERIOD = 32
 #: Distinct chunks that a task holds before it passes them on, and chunks whose phrases are spelled out at once.
 HELD = 100_000
-SPELLED = 5000
+SPELLED = 10_000
 #: Parts in which each language's phrases are ranked before the best of all parts are.
 PARTS = 256
 UNKNOWN = "und"
@@ -61,9 +62,13 @@ def chunks_of(text: bytes, overlap: int = MAX_WORDS - 1) -> list[bytes]:
 
 
 def phrases_in(chunks: list[bytes], max_words: int = MAX_WORDS) -> tuple[np.ndarray, pa.Array]:
-    """For each word that belongs to a chunk, the chunk's place and the phrase of up to ``max_words`` words from there on."""
+    """For each word that belongs to a chunk, the chunk's place and the phrase of up to ``max_words`` words from there on.
+
+    They come nearly sorted, because similar neighbours take less room on their way.
+    """
     line = b" ".join(chunks) + b" "
-    data = np.frombuffer(line, np.uint8)
+    padded = np.frombuffer(line + bytes(8), np.uint8)
+    data = padded[: len(line)]
     ends = np.flatnonzero(data == BLANK)
     starts = np.concatenate([[0], ends[:-1] + 1])
     mark = data[starts] == END[0]
@@ -74,6 +79,8 @@ def phrases_in(chunks: list[bytes], max_words: int = MAX_WORDS) -> tuple[np.ndar
         open_ &= ~mark[at + k]
         last += open_
     sizes = ends[last] - starts[at]
+    order = np.argsort(np.ndarray(len(line), ">u8", padded, strides=(1,))[starts[at]])
+    at, sizes = at[order], sizes[order]
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     spelled = data[np.repeat(starts[at] - offsets[:-1], sizes) + np.arange(offsets[-1])]
     return chunk[at], pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spelled))
@@ -107,8 +114,8 @@ def _speller(max_words: int) -> Callable:
         for batch in batches:
             for part in (batch.slice(at, SPELLED) for at in range(0, batch.num_rows, SPELLED)):
                 chunk, phrases = phrases_in([c.as_py().encode() for c in part.column("chunk")], max_words)
-                columns = [part.column("lang").take(pa.array(chunk)), phrases, part.column("times").take(pa.array(chunk))]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "times"])
+                keys = pc.binary_join_element_wise(part.column("lang").take(pa.array(chunk)), phrases, "\n")
+                yield pa.RecordBatch.from_arrays([keys, part.column("times").take(pa.array(chunk))], ["key", "times"])
 
     return scan
 
@@ -124,12 +131,19 @@ def phrase_counts(
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).cast("binary").alias("text"))
     chunks = texts.mapInArrow(_chunker(max_words - 1), "lang string, chunk string, times long")
     dictionary = chunks.groupBy("lang", "chunk").agg(F.sum("times").alias("times"))
-    longest = dictionary.mapInArrow(_speller(max_words), "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
+    longest = dictionary.mapInArrow(_speller(max_words), "key string, times long").groupBy("key").agg(F.sum("times").alias("times"))
     begin = [F.substring_index("phrase", " ", k) for k in range(max_words + 1)]
     whole = F.when((begin[-1] != begin[-2]) & (F.col("times") >= min_times), begin[-1])
     begins = F.array(*begin[:2], *[F.when(b != a, b) for a, b in zip(begin[1:], begin[2:-1])], whole)
-    counts = longest.select("lang", F.explode(begins).alias("phrase"), "times").where("phrase IS NOT NULL")
-    return counts.groupBy("lang", "phrase").agg(F.sum("times").alias("times")).where((F.col("times") >= min_times) | (F.col("phrase") == ""))
+    counts = longest.select(*_lang_and_phrase(), "times").select("lang", F.explode(begins).alias("phrase"), "times").where("phrase IS NOT NULL")
+    added = counts.groupBy(F.concat_ws("\n", "lang", "phrase").alias("key")).agg(F.sum("times").alias("times"))
+    return added.select(*_lang_and_phrase(), "times").where((F.col("times") >= min_times) | (F.col("phrase") == ""))
+
+
+def _lang_and_phrase() -> list[Column]:
+    """Both parts of a key: no phrase holds the line break between them."""
+    phrase = F.substring_index("key", "\n", -1)
+    return [F.left("key", F.char_length("key") - F.char_length(phrase) - 1).alias("lang"), phrase.alias("phrase")]
 
 
 def _joined(words: Column, start: Column | int, size: Column | int) -> Column:

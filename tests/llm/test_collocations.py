@@ -42,7 +42,7 @@ def made_up_rows() -> list[tuple]:
     shared = " ".join(rng.choices(words, k=200))
     rows = [(t, rng.choice(["en", "en", "de", None, "und"])) for t in texts]
     rows += [(shared + f" tail{i}", "en") for i in range(40)] + [(shared, "en")] * 20
-    return rows + [(None, "en"), ("", "de"), (" .,\n", None), (None, "empty"), ("word " * 20000, "long"), ("a.b " * 30, "dots")]
+    return rows + [(None, "en"), ("", "de"), (" .,\n", None), (None, "empty"), ("two parts " * 12, "a b\nc"), ("word " * 20000, "long"), ("a.b " * 30, "dots")]
 
 
 @pytest.mark.parametrize("top", [2000, 7])
@@ -51,7 +51,7 @@ def test_equal_to_brute_force(spark, top):
     docs = spark.createDataFrame([(t, lang, "x", 1) for t, lang in rows], "text string, lang string, phrase string, a int").repartition(5)
     got = sorted(tuple(r) for r in collocations.mine_collocations(docs, top=top).collect())
     assert got == expected(rows, top)
-    assert {r[0] for r in got} == {"en", "de", "und", "long", "dots"}
+    assert {r[0] for r in got} == {"en", "de", "und", "long", "dots", "a b\nc"}
 
 
 def test_chunks_overlap_and_follow_content():
