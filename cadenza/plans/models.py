@@ -29,9 +29,11 @@ def audio_feature_clusters(feature_rows: DataFrame, k: int = 8, seed: int = 11)
     """k-means clusters of current tracks over the standardised audio measures.
 
     Output: id, cluster, distance (Euclidean, in standardised units, to the
-    cluster centre), cluster_size.
+    cluster centre), cluster_size. A single complete row is its own cluster.
     """
     current = _complete(current_features(feature_rows), AUDIO_MEASURES)
+    if current.limit(2).count() < 2:
+        return current.select("id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"), F.lit(1).cast("bigint").alias("cluster_size"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(AUDIO_MEASURES), outputCol="raw"),
@@ -76,11 +78,14 @@ def popularity_from_audio(track_rows: DataFrame, feature_rows: DataFrame, seed:
     hashed 80% split of current tracks and scored on all of them (the other
     20% is held out to measure accuracy).
 
-    Output: id, split ('train' or 'test'), popularity, predicted_popularity.
+    Output: id, split ('train' or 'test'), popularity, predicted_popularity, which is
+    NULL if no row is there to learn from.
     """
     rows = popularity_training_rows(track_rows, feature_rows).withColumn(
         "split", F.when(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(10)) < 8, "train").otherwise("test")
     )
+    if rows.where(F.col("split") == "train").isEmpty():
+        return rows.select("id", "split", "popularity", F.lit(None).cast("double").alias("predicted_popularity"))
     assembler = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features")
     regression = LinearRegression(
         featuresCol="features", labelCol="popularity", predictionCol="predicted_popularity",

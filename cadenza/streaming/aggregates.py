@@ -11,11 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cadenza.functions import release_year
 from cadenza.operators.upsert import ARTIST_COLUMNS
 from cadenza.plans.current import merge_artists
+from cadenza.schemas import RAW_TYPES
 from cadenza.session import new_run_dir
 from cadenza.sources import lake
 from cadenza.sources.csv import KEEP_FILES
@@ -151,10 +153,11 @@ def start_artist_upserts(stream: DataFrame, table: str, checkpoint: str, availab
 
 
 def current_artists_result(spark: SparkSession, table: str) -> DataFrame:
-    """The current artists as last merged by the stream."""
+    """The current artists as last merged by the stream; none before its first rows."""
     merged = read_merged(spark, table)
     if merged is None:
-        raise FileNotFoundError(f"no artists merged under {table} yet")
+        types = dict(RAW_TYPES["artists"]) | {"extracted_at": T.TimestampType()}
+        return spark.createDataFrame([], T.StructType([T.StructField(c, types[c]) for c in ARTIST_COLUMNS]))
     return merged.select(*ARTIST_COLUMNS)
 
 
