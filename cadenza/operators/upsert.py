@@ -6,6 +6,9 @@ aggregate, ``max`` over a struct whose fields encode the preference order, so
 partial aggregation collapses repeated keys before the shuffle and a key with
 many extracts never gathers all its rows in one task. The result does not
 depend on the arrival order of rows or on repeated rows.
+
+With ("id", "extracted_at") as key the same choice is made for each time at which an id
+was extracted.
 """
 
 from __future__ import annotations
@@ -44,7 +47,7 @@ def _preference(df: DataFrame, name: str, direction: str) -> list[Column]:
 
 def latest_per_key(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     order: Sequence[tuple[str, str]],
     columns: Sequence[str],
 ) -> DataFrame:
@@ -55,7 +58,7 @@ def latest_per_key(
         *[p.alias(f"_o{i}") for i, p in enumerate(prefs)],
         F.struct(*[F.col(c) for c in columns]).alias("_row"),
     )
-    best = df.groupBy(key).agg(F.max(ranked).alias("_best"))
+    best = df.groupBy(*([key] if isinstance(key, str) else key)).agg(F.max(ranked).alias("_best"))
     return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in columns])
 
 
@@ -65,17 +68,17 @@ ARTIST_COLUMNS = (
 )
 
 
-def current_artists(artist_rows: DataFrame) -> DataFrame:
+def current_artists(artist_rows: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
     """One row per artist id from its newest extract; genre_5 and genre_6 dropped."""
     rows = artist_rows.where(F.col("id").isNotNull())
     order = [("extracted_at", "desc"), ("source_file", "desc")]
-    return latest_per_key(rows, "id", order, ARTIST_COLUMNS)
+    return latest_per_key(rows, key, order, ARTIST_COLUMNS)
 
 
 TRACK_COLUMNS = ("id", "track_popularity", "explicit", "extracted_at")
 
 
-def current_tracks(track_rows: DataFrame) -> DataFrame:
+def current_tracks(track_rows: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
     """One row per track id: newest extract, then greatest popularity (NULL
     lowest), then explicit true before false before NULL."""
     rows = track_rows.where(F.col("id").isNotNull())
@@ -83,7 +86,7 @@ def current_tracks(track_rows: DataFrame) -> DataFrame:
         ("extracted_at", "desc"), ("source_file", "desc"),
         ("track_popularity", "desc"), ("explicit", "desc"),
     ]
-    return latest_per_key(rows, "id", order, TRACK_COLUMNS)
+    return latest_per_key(rows, key, order, TRACK_COLUMNS)
 
 
 FEATURE_COLUMNS = (
@@ -109,11 +112,11 @@ def typed_features(feature_rows: DataFrame) -> DataFrame:
     )
 
 
-def current_features(feature_rows: DataFrame) -> DataFrame:
+def current_features(feature_rows: DataFrame, key: str | Sequence[str] = "id") -> DataFrame:
     """One typed row per track id from its newest extract; rows still tied
     give the one whose output columns are smallest in output order."""
     typed = typed_features(feature_rows.where(F.col("id").isNotNull()))
     order = [("extracted_at", "desc"), ("source_file", "desc")] + [
         (c, "asc") for c in FEATURE_COLUMNS[1:-1]
     ]
-    return latest_per_key(typed, "id", order, (*FEATURE_COLUMNS, "key_description"))
+    return latest_per_key(typed, key, order, (*FEATURE_COLUMNS, "key_description"))

@@ -7,7 +7,7 @@ every album appearance of a track, ascending by popularity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.operators.joins import with_albums, with_artists, with_features
@@ -15,19 +15,6 @@ from cadenza.operators.clean import clean_albums, clean_artists, clean_features,
 from cadenza.operators.staging import stg_albums, stg_artists, stg_features, stg_tracks
 from cadenza.sources import tables
 
-FACT_COLUMNS = (
-    "album_id", "album_track_name", "album_track_number", "album_type", "album_total_tracks",
-    "album_name", "album_release_date", "album_record_label", "album_popularity",
-    "album_main_artist", *[f"album_featuring_artist_{i}" for i in range(1, 7)],
-    "album_duration_sec", "artist_id", "artist_name", "artist_popularity",
-    "artist_followers_count", "artist_main_genre", *[f"artist_sub_genre_{i}" for i in range(1, 5)],
-    "track_id", "track_popularity", "track_explicit", "track_danceability", "track_energy",
-    "track_key", "track_loudness", "track_mode", "track_speechiness", "track_acousticness",
-    "track_instrumentalness", "track_liveness", "track_valence", "track_tempo",
-    "track_time_signature", "track_duration_sec",
-)
-
-
 def fact_tracks(tracks: DataFrame, features: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
     """Wide fact over the staged entities.
 
@@ -40,7 +27,12 @@ def fact_tracks(tracks: DataFrame, features: DataFrame, albums: DataFrame, artis
     """
     t, f, a, r = tracks.alias("t"), features.alias("f"), albums.alias("a"), artists.alias("r")
     joined = with_albums(with_features(t, f), with_artists(a, r))
-    return joined.select(
+    return joined.select(*fact_columns())
+
+
+def fact_columns() -> list[Column]:
+    """The 42 columns of the fact, from tracks (t), features (f), album rows (a) and artists (r)."""
+    return [
         F.col("a.id").alias("album_id"),
         F.col("a.track_name").alias("album_track_name"),
         F.col("a.track_number").alias("album_track_number"),
@@ -75,7 +67,7 @@ def fact_tracks(tracks: DataFrame, features: DataFrame, albums: DataFrame, artis
         F.col("f.tempo").alias("track_tempo"),
         F.col("f.time_signature").alias("track_time_signature"),
         F.col("f.duration_sec").alias("track_duration_sec"),
-    )
+    ]
 
 
 def dim_track_popularity(tracks: DataFrame, albums: DataFrame) -> DataFrame:
