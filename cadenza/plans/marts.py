@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cadenza.operators.joins import with_albums, with_artists, with_features
 from cadenza.operators.clean import clean_albums, clean_artists, clean_features, exact_distinct
 from cadenza.operators.staging import stg_albums, stg_artists, stg_features, stg_tracks
+from cadenza.operators.upsert import current_artists, current_features, current_tracks
 from cadenza.sources import tables
 
 def fact_tracks(tracks: DataFrame, features: DataFrame, albums: DataFrame, artists: DataFrame) -> DataFrame:
@@ -107,25 +108,17 @@ def dim_track_popularity_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return dim_track_popularity(s["tracks"], s["albums"])
 
 
-def current_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """Staged entities over current data: album rows without exact repeats and
-    tracks, features and artists at their latest extract."""
-    from cadenza.operators.upsert import current_artists, current_features, current_tracks
-
-    albums = exact_distinct(tables.album_rows(spark, base_dir))
-    return {
-        "tracks": stg_tracks(current_tracks(tables.track_rows(spark, base_dir))),
-        "features": current_features(tables.feature_rows(spark, base_dir)).select(
-            "id", "danceability", "energy", "key", "key_description", "loudness", "mode",
-            "speechiness", "acousticness", "instrumentalness", "liveness", "valence", "tempo",
-            "time_signature", "duration_sec",
-        ),
-        "albums": stg_albums(clean_albums(albums)),
-        "artists": stg_artists(current_artists(tables.artist_rows(spark, base_dir))),
-    }
+def current_fact_tracks(album_rows: DataFrame, track_rows: DataFrame, feature_rows: DataFrame, artist_rows: DataFrame) -> DataFrame:
+    """The fact over current data: album rows without exact repeats, and tracks,
+    features and artists at their latest extract."""
+    return fact_tracks(
+        stg_tracks(current_tracks(track_rows)),
+        current_features(feature_rows),
+        stg_albums(clean_albums(exact_distinct(album_rows))),
+        stg_artists(current_artists(artist_rows)),
+    )
 
 
 def current_fact_tracks_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fact rebuilt over current data."""
-    s = current_inputs(spark, base_dir)
-    return fact_tracks(s["tracks"], s["features"], s["albums"], s["artists"])
+    return current_fact_tracks(*[tables.read_table(spark, base_dir, name) for name in ("album_rows", "track_rows", "feature_rows", "artist_rows")])
