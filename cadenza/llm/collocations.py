@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,9 @@ COVERED_PERCENT = 50
 END = b"."
 BLANK = 0x20
 BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
+#: Frequent pairs of letters. On their way through the shuffles each is written as one capital letter, which no lower-cased word has.
+PAIRS = "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng se ha".split()
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Words from one trigger to the next, on average.
 PERIOD = 32
 #: Distinct chunks that a task holds before it passes them on, and chunks whose phrases are spelled out at once.
@@ -52,6 +56,8 @@ def chunks_of(text: bytes, overlap: int = MAX_WORDS - 1) -> list[bytes]:
     if not words:
         return []
     line = b" ".join(words + [END] * overlap)
+    for pair, capital in zip(PAIRS, CAPITALS):
+        line = line.replace(pair.encode(), capital.encode())
     padded = np.frombuffer(line + bytes(8), np.uint8)
     starts = np.concatenate([[0], np.flatnonzero(padded == BLANK) + 1, [len(line) + 1]])
     seen = np.ndarray(len(line), "<u8", padded, strides=(1,))[starts[: len(words)]]
@@ -137,7 +143,9 @@ def phrase_counts(
     begins = F.array(*begin[:2], *[F.when(b != a, b) for a, b in zip(begin[1:], begin[2:-1])], whole)
     counts = longest.select(*_lang_and_phrase(), "times").select("lang", F.explode(begins).alias("phrase"), "times").where("phrase IS NOT NULL")
     added = counts.groupBy(F.concat_ws("\n", "lang", "phrase").alias("key")).agg(F.sum("times").alias("times"))
-    return added.select(*_lang_and_phrase(), "times").where((F.col("times") >= min_times) | (F.col("phrase") == ""))
+    kept = added.select(*_lang_and_phrase(), "times").where((F.col("times") >= min_times) | (F.col("phrase") == ""))
+    written_out = reduce(lambda text, code: F.replace(text, F.lit(code[1]), F.lit(code[0])), zip(PAIRS, CAPITALS), F.col("phrase"))
+    return kept.withColumn("phrase", written_out)
 
 
 def _lang_and_phrase() -> list[Column]:
