@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.operators.communities import communities
 from cadenza.operators.graph import connected_components, pagerank
 from cadenza.sources import tables
 
@@ -38,19 +39,33 @@ def collaboration_components(album_rows: DataFrame) -> DataFrame:
     return comps.join(sizes, "component").select(F.col("node").alias("name"), "component", "size")
 
 
-def collaboration_rank(album_rows: DataFrame) -> DataFrame:
-    """PageRank of names where a guest credit passes rank to the main artist,
-    weighted by the number of distinct tracks with that credit."""
+def weighted_credits(album_rows: DataFrame) -> DataFrame:
+    """(src guest, dst main artist, weight) with the number of distinct tracks that have this credit."""
     guests = F.array(*[F.col(c) for c in GUESTS])
     credits = album_rows.where(F.col("artist_0").isNotNull()).select(
         F.explode(F.filter(guests, lambda g: g.isNotNull())).alias("src"),
         F.col("artist_0").alias("dst"),
         "track_id",
     )
-    weighted = credits.groupBy("src", "dst").agg(
+    return credits.groupBy("src", "dst").agg(
         F.greatest(F.countDistinct("track_id"), F.lit(1)).cast("double").alias("weight")
     )
-    ranks = pagerank(weighted)
+
+
+def artist_communities(album_rows: DataFrame) -> DataFrame:
+    """Each credited name with a guest or host, its community (named by its first member) and the community's size.
+
+    Nearly all artists are connected somehow; these groups credit each other more than outsiders.
+    """
+    found = communities(weighted_credits(album_rows))
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("size"))
+    return found.join(sizes, "community").select(F.col("node").alias("name"), "community", "size")
+
+
+def collaboration_rank(album_rows: DataFrame) -> DataFrame:
+    """PageRank of names where a guest credit passes rank to the main artist,
+    weighted by the number of distinct tracks with that credit."""
+    ranks = pagerank(weighted_credits(album_rows))
     # A distributed (range-partitioned) sort, most influential first.
     return ranks.select(F.col("node").alias("name"), "pagerank").orderBy(F.desc("pagerank"), F.asc("name"))
 
@@ -63,3 +78,8 @@ def collaboration_components_job(spark: SparkSession, base_dir: str) -> DataFram
 def collaboration_rank_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """PageRank of credited names over the album rows."""
     return collaboration_rank(tables.album_rows(spark, base_dir))
+
+
+def artist_communities_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Communities of artists over the album rows."""
+    return artist_communities(tables.album_rows(spark, base_dir))
