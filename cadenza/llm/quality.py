@@ -1,8 +1,9 @@
 """Clean documents line by line, then reject those that are poor or lose too much.
 
-Lines fail for their punctuation (no sentence ends in them, or they are full of symbols
-and repeated marks), as navigation (full of separators) or as boilerplate (notices and
-site phrases). Lines without words stay. A document is rejected if it has under ten words, if over a fifth of
+Lines fail for their punctuation (full of symbols and repeated marks, or stuttering words
+in which no sentence ends), as navigation (full of separators) or as boilerplate (notices
+and site phrases). Verse, headings and lists, whose lines need no full stop, stay, and so do
+lines without words. A document is rejected if it has under ten words, if over a fifth of
 its words lie in repeated five-word windows, or if failing lines hold over half
 of its text.
 
@@ -26,9 +27,17 @@ MAX_REPEATED_PERCENT = 20
 #: can lose nearly half to a license line; poor ones mostly lose more.
 MAX_LOST = 0.5
 
-SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*(?:\s|$)"""
+#: Marks that end sentences: Latin, Greek and Cyrillic; Armenian; Arabic and Urdu; Syriac; Devanagari and its
+#: neighbours; Tibetan; Burmese; Ethiopic; Khmer; Mongolian; Chinese and Japanese.
+SENTENCE_MARKS = ".!?…‼‽⁇⁈⁉" "։՜՞" "؟۔" "܀܁܂" "।॥" "།༎" "၊။" "።፧፨" "។៕" "᠃᠉" "。．！？｡"
+SENTENCE_END = rf"""[{SENTENCE_MARKS}]["'”’»)\]」』）]*(?:\s|$)"""
 #: Separators of navigation lines, symbols and repeated marks. A line fails if they make up over a twelfth of it.
-UNUSUAL = r"[|›»•·#*$%&<>]|[!?]{2,}"
+#: One mark that opens a line (a bullet, a heading's or a quotation's mark) doesn't count.
+UNUSUAL = r"[|›»•·#*$%&<>](?<!^\s{0,8}.)|[!?]{2,}"
+#: Two separators in a line in which no sentence ends make it a menu.
+MENU = r"[|›»•·][^|›»•·]+[|›»•·]"
+#: A word said twice in a row.
+STUTTER = r"(?<!\S)(\S+)\s+\1(?!\S)"
 BOILERPLATE = (
     r"(?i)\b(?:cookies?\b.*\b(?:accept|use|policy|settings)|privacy policy|terms of (?:use|service)|all rights reserved"
     r"|(?:subscribe|sign up) (?:to|for) our|enable javascript|click here|released under the|licensed under|copyright (?:\(c\)|©|\d{4}))"
@@ -67,8 +76,9 @@ def words_of(text: Column) -> Column:
 
 def line_fails(line: Column) -> Column:
     """Whether a line with words is cleaned away."""
-    plain = F.char_length(F.regexp_replace(line, UNUSUAL, ""))
-    return ~line.rlike(SENTENCE_END) | (plain * 12 < F.char_length(line) * 11) | line.rlike(BOILERPLATE)
+    left = lambda marks: F.char_length(F.regexp_replace(line, marks, ""))
+    unfinished = ~line.rlike(SENTENCE_END) & (line.rlike(MENU) | (left(STUTTER) * 2 < F.char_length(line)))
+    return (left(UNUSUAL) * 12 < F.char_length(line) * 11) | line.rlike(BOILERPLATE) | unfinished
 
 
 def measure_quality(docs: DataFrame, text_col: str = "text", max_lost: float = MAX_LOST) -> DataFrame:
