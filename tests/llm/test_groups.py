@@ -153,6 +153,44 @@ def test_packing(spark):
     assert packing.pack_documents(docs.limit(0)).collect() == []
 
 
+def least_cost(sizes: list, costs: dict) -> float:
+    """Cost of the best packing, by trying every way to group the pieces."""
+    price = lambda used: min((c for n, c in costs.items() if n >= used), default=float("inf"))
+
+    def rest(i: int, used: tuple) -> float:
+        if i == len(sizes):
+            return sum(map(price, used))
+        grown = [(*used[:k], u + sizes[i], *used[k + 1 :]) for k, u in enumerate(used) if u + sizes[i] <= max(costs)]
+        return min(rest(i + 1, option) for option in [*grown, (*used, sizes[i])])
+
+    return rest(0, ())
+
+
+def test_packing_costs_little_more_than_the_best():
+    rng = random.Random(8)
+    lengths, found, best = (8, 16, 32), 0.0, 0.0
+    costs = {n: packing.sequence_cost(n, 1, 40) for n in lengths}
+    for _ in range(150):
+        sizes = sorted((rng.choice([rng.randrange(1, 9), rng.randrange(1, 33)]) for _ in range(rng.randrange(1, 8))), reverse=True)
+        placed, chosen = packing.cheapest_packing(sizes, lengths, 1, 40)
+        used = [sum(s for s, at in zip(sizes, placed) if at == i) for i in range(len(chosen))]
+        assert all(n == min(x for x in lengths if x >= u) for n, u in zip(chosen, used))
+        cost, least = sum(costs[n] for n in chosen), least_cost(sizes, costs)
+        assert least - 1e-9 <= cost <= 1.5 * least
+        found, best = found + cost, best + least
+    assert found <= 1.05 * best
+
+
+def test_packing_weighs_the_lengths():
+    rng = random.Random(4)
+    sizes = sorted((int(rng.lognormvariate(5, 1.2)) % 4096 + 1 for _ in range(5000)), reverse=True)
+    cost = lambda chosen: sum(map(packing.sequence_cost, chosen))
+    several = packing.cheapest_packing(sizes)[1]
+    longest = packing.best_fit(sizes, {4096: 1.0})[1]
+    assert len(set(several)) == 4
+    assert cost(several) < 0.9 * cost(min(n for n in packing.LENGTHS if n >= used) for used in longest)
+
+
 def test_held_out_toxicity(spark):
     base = f"{data_root()}/sf0.1"
     labels = spark.read.parquet(f"{base}/labels.parquet")
