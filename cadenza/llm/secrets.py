@@ -6,7 +6,9 @@ like encoded data is decoded first and reported only if its content parses:
 
 * ``key``: base64 (also over several lines) or hexadecimal text that decodes to a
   private key, either an ASN.1 structure whose nested lengths fit exactly or the
-  OpenSSH container with its length-prefixed fields;
+  OpenSSH container with its length-prefixed fields. Lines may be indented, quoted by
+  ``>`` or joined by escaped line breaks, as in JSON, and a key file may itself be encoded
+  again, up to ``MAX_NESTING`` times;
 * ``signed``: a three-part signed token whose header is a JSON object naming an
   algorithm and whose payload is a JSON object.
 
@@ -34,8 +36,17 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
+#: A line break, real or escaped, with the indentation or quotation marks of the next line.
+BREAK = r"(?:(?:\\+[rn])+|\r?\n)[ \t>]*"
 #: Full lines, and perhaps a shorter last one, which may as well be the text that follows.
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/]{40,})*={0,2})(?:\r?\n[A-Za-z0-9+/]+={0,2})?")
+#: The letter of an escaped character isn't part of what follows it.
+ENCODED = re.compile(
+    r"(?:(?<![A-Za-z0-9+/_-])(?!(?<=\\)[rnt])|(?<=\\[rnt]))"
+    rf"([A-Za-z0-9+/_-]{{40,}}(?:{BREAK}[A-Za-z0-9+/]{{40,}})*={{0,2}})(?:{BREAK}[A-Za-z0-9+/]+={{0,2}})?"
+)
+LAYOUT = re.compile(r"\\+[rn]|[\s>=]")
+#: How often a key file may have been encoded as a whole.
+MAX_NESTING = 3
 HEX_ANY = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])(e[A-Za-z0-9_-]{9,})\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)(?![A-Za-z0-9_-])")
 
@@ -103,16 +114,27 @@ def is_openssh_private_key(data: bytes) -> bool:
 
 
 def decoded(candidate: str) -> bytes | None:
-    """Bytes of base64 text in either alphabet, with or without padding and line breaks."""
-    packed = re.sub(r"[\r\n=]", "", candidate).replace("-", "+").replace("_", "/")
+    """Bytes of base64 text in either alphabet, with or without padding and breaks between lines."""
+    packed = LAYOUT.sub("", candidate).replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(packed + "=" * (-len(packed) % 4), validate=True)
     except binascii.Error:
         return None
 
 
-def holds_private_key(data: bytes | None) -> bool:
-    return data is not None and (is_der_private_key(data) or is_openssh_private_key(data))
+def holds_private_key(data: bytes | None, nesting: int = MAX_NESTING) -> bool:
+    """Whether ``data`` is a private key, or text that holds an encoded one."""
+    if data is None:
+        return False
+    if is_der_private_key(data) or is_openssh_private_key(data):
+        return True
+    return nesting > 0 and data.isascii() and bool(encoded_keys(data.decode("ascii"), nesting - 1))
+
+
+def encoded_keys(text: str, nesting: int = MAX_NESTING) -> set[tuple[int, int]]:
+    """Start and end of every base64 text that decodes to a private key."""
+    spans = {span for m in ENCODED.finditer(text) for span in (m.span(), m.span(1))}
+    return {(start, end) for start, end in spans if holds_private_key(decoded(text[start:end]), nesting)}
 
 
 def json_object(part: str) -> dict | None:
@@ -134,8 +156,7 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
     found = [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
     found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
-    spans = (sorted({m.span(), m.span(1)}) for m in ENCODED.finditer(text))
-    keys = {span for each in spans for span in each if holds_private_key(decoded(text[slice(*span)]))}
+    keys = encoded_keys(text)
     keys |= {(m.start(), m.end()) for m in HEX_ANY.finditer(text) if holds_private_key(bytes.fromhex(m[0]))}
     found += [(start, "key", end) for start, end in keys]
     found += [(m.start(), "signed", m.end()) for m in TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
