@@ -3,10 +3,12 @@
 1. Labelled documents show which words, word beginnings and frequent beginnings are typical
    of toxic text.
 2. These indicators are dealt into many small lexicons. Lexicons and some patterns vote on
-   each labelled document, beside the annotator.
-3. A generative label model estimates how often each voter is right, and how strongly
-   voters repeat each other given the truth, and turns the votes into the probability
-   that a document is toxic.
+   each labelled document, beside the annotator. Of a lexicon only those indicators vote on
+   a document that labels of the other half of the documents show to be typical, so that no
+   label speaks for itself.
+3. A generative label model estimates how often each voter, the annotator included, is
+   right, and how strongly voters repeat each other given the truth, and turns the votes
+   into the probability that a document is toxic. So wrong labels are overruled.
 4. A linear classifier over the indicators learns those probabilities and scores every
    document by its text alone.
 
@@ -46,8 +48,8 @@ BEGINNINGS = (4, 5, 6)
 #: texts hold once by chance are telling where they keep coming back.
 FREQUENT = 0.01
 LEXICONS = 24
-#: How often the annotator is taken to be right.
-ANNOTATOR = 0.97
+#: What is taken for granted of the annotator: as good as so many right and wrong labels of each kind.
+ANNOTATOR = (9.0, 1.0)
 FOLDS = 5
 
 #: Byte by byte: A-Z to a-z; a-z and bytes of non-ASCII characters stay; all else is a space.
@@ -75,18 +77,28 @@ def indicators_of(text: bytes) -> set[bytes]:
 
 def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+        for text, toxic, half in zip(batch.column("text"), batch.column("toxic").to_pylist(), batch.column("half").to_pylist()):
             found = list(indicators_of(text.as_py() or b""))
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.binary()), pa.array([toxic] * len(found), pa.int32())], ["indicator", "toxic"])
+            columns = [pa.array(found, pa.binary()), *[pa.array([x] * len(found), pa.int32()) for x in (toxic, half)]]
+            yield pa.RecordBatch.from_arrays(columns, ["indicator", "toxic", "half"])
 
 
-def typical_indicators(sample: DataFrame, n_toxic: int, n_clean: int) -> list[bytes]:
-    """Indicators that are far likelier in toxic texts, the most frequent there first."""
-    seen = sample.select("text", "toxic").mapInArrow(_labelled_words, "indicator binary, toxic int")
-    counts = seen.groupBy("indicator").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-    ratio = ((F.col("t") + 0.5) / (n_toxic + 1)) / ((F.col("c") + 0.5) / (n_clean + 1))
-    typical = counts.where((F.col("t") >= max(MIN_TOXIC, MIN_SHARE * n_toxic)) & (ratio >= MIN_RATIO))
-    return [bytes(r["indicator"]) for r in typical.orderBy(F.desc("t"), "c", "indicator").limit(MAX_INDICATORS).collect()]
+def typical_indicators(sample: DataFrame) -> list[tuple[bytes, bool, bool]]:
+    """Indicators that are far likelier in toxic texts, the most frequent there first, and in which halves they are."""
+    sizes = {(r["half"], r["toxic"]): r["count"] for r in sample.groupBy("half", "toxic").count().collect()}
+    seen = sample.select("text", "toxic", "half").mapInArrow(_labelled_words, "indicator binary, toxic int, half int")
+    times = lambda half, toxic: F.sum(((F.col("half") == half) & (F.col("toxic") == toxic)).cast("int")).alias(f"n{half}{toxic}")
+    counts = seen.groupBy("indicator").agg(*[times(half, toxic) for half in (0, 1) for toxic in (0, 1)])
+
+    def typical(halves: tuple[int, ...]) -> Column:
+        toxic, clean = (sum(F.col(f"n{half}{kind}") for half in halves) for kind in (1, 0))
+        n_toxic, n_clean = (sum(sizes.get((half, kind), 0) for half in halves) for kind in (1, 0))
+        ratio = ((toxic + 0.5) / (n_toxic + 1)) / ((clean + 0.5) / (n_clean + 1))
+        return (toxic >= max(MIN_TOXIC * len(halves) / 2, MIN_SHARE * n_toxic)) & (ratio >= MIN_RATIO)
+
+    found = counts.where(typical((0, 1))).select("indicator", typical((0,)).alias("first"), typical((1,)).alias("second"), "n01", "n11", "n00", "n10")
+    ranked = found.orderBy(F.desc(F.col("n01") + F.col("n11")), F.col("n00") + F.col("n10"), "indicator").limit(MAX_INDICATORS)
+    return [(bytes(r["indicator"]), r["first"], r["second"]) for r in ranked.collect()]
 
 
 def finder(indicators: dict[bytes, T]) -> Callable[[bytes], set[T]]:
@@ -120,38 +132,52 @@ def _hits(known: dict[bytes, int]) -> Callable:
             hits = [sorted(find(t)) for t in texts]
             patterns = [[i for i, p in enumerate(PATTERNS) if p.search(t)] for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hits, pa.list_(pa.int32())), pa.array(patterns, pa.list_(pa.int32())), batch.column("toxic")], ["hits", "patterns", "toxic"]
+                [pa.array(hits, pa.list_(pa.int32())), pa.array(patterns, pa.list_(pa.int32())), batch.column("toxic"), batch.column("half")],
+                ["hits", "patterns", "toxic", "half"],
             )
 
     return scan
 
 
-def label_model(votes: np.ndarray, annotated: np.ndarray, trust: float = ANNOTATOR, rounds: int = 50) -> np.ndarray:
+def evidence(votes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
+    """Log odds that each document's votes speak for its being toxic, and those of any document; ``toxic`` is the present verdict.
+
+    Voters have rates of speaking up on toxic and on clean documents. A voter's evidence is
+    divided by how many voters it amounts to together with those that it correlates with
+    among documents of one kind.
+    """
+    sides = np.stack([toxic, ~toxic]).astype(float)
+    total = sides.sum(axis=1)
+    rates = (sides @ votes + 0.5) / (total[:, None] + 1)
+    rest = votes - np.where(toxic[:, None], rates[0], rates[1])
+    spread = rest.T @ rest
+    scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
+    weight = 1 / np.maximum(1, np.clip(spread / np.outer(scale, scale), 0, 1).sum(axis=1))
+    heard, unheard = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
+    return votes @ (weight * heard) + (1 - votes) @ (weight * unheard), float(np.log((total[0] + 1) / (total[1] + 1)))
+
+
+def label_model(votes: np.ndarray, annotated: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Probability that each document is toxic, from the 0/1 ``votes`` (documents by voters) and the annotator's labels.
 
-    Expectation maximisation over how often each voter speaks up on toxic and on clean
-    documents; silence is no vote. A voter's evidence is divided by how many voters it
-    amounts to together with those that it correlates with among documents of one kind.
-    The annotator is right with probability ``trust``.
+    The voters' first verdict, without the annotator, shows how often the annotator is
+    right. Rates, correlations and verdicts are then estimated in turn until no verdict
+    changes. The annotator's rates stay, as they would drift to those of someone who is
+    never wrong.
     """
-    votes, annotated = votes.astype(float), annotated.astype(float)
-    heard = (2 * annotated - 1) * np.log(trust / (1 - trust))
-    belief = np.where(annotated == 1, trust, 1 - trust)
+    votes, marked = votes.astype(float), annotated == 1
+    verdict = evidence(votes, marked)[0] > 0
+    right, wrong = ANNOTATOR
+    on_toxic = (np.sum(marked & verdict) + right) / (verdict.sum() + right + wrong)
+    on_clean = (np.sum(marked & ~verdict) + wrong) / (np.sum(~verdict) + right + wrong)
+    label = np.where(marked, np.log(on_toxic / on_clean), np.log((1 - on_toxic) / (1 - on_clean)))
     for _ in range(rounds):
-        sides = np.stack([belief, 1 - belief])
-        rates = (sides @ votes + 0.5) / (sides.sum(axis=1, keepdims=True) + 1)
-        spread = np.zeros((votes.shape[1], votes.shape[1]))
-        for side, rate in zip(sides, rates):
-            rest = (votes - rate) * np.sqrt(side)[:, None]
-            spread += rest.T @ rest
-        scale = np.sqrt(np.maximum(np.diag(spread), 1e-9))
-        weight = 1 / np.maximum(1, np.clip(spread / np.outer(scale, scale), 0, 1).sum(axis=1))
-        odds = heard + votes @ (weight * np.log(rates[0] / rates[1]))
-        new = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        if np.abs(new - belief).max() < 1e-6:
+        spoken, share = evidence(votes, verdict)
+        odds = spoken + share + label
+        if np.array_equal(odds > 0, verdict):
             break
-        belief = new
-    return belief
+        verdict = odds > 0
+    return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
 def fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 25, shrink: float = 1e-4) -> tuple[np.ndarray, float]:
@@ -169,29 +195,44 @@ def fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 25, shrin
     return weights[:-1], float(weights[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> tuple[dict[bytes, float], float]:
-    """Weight of each indicator, and the intercept. ``labels``: id and 0/1 label of the documents to learn from."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+    """Stored texts of at most about ``MAX_LABELLED`` labelled documents: id, text, toxic, and a half they are dealt to."""
     spark = docs.sparkSession
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("id IS NOT NULL AND toxic IN (0, 1)")
     share = MAX_LABELLED / max(MAX_LABELLED, marked.count())
     marked = marked.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     folder = f"{new_run_dir(spark, 'toxicity')}/labelled"
-    texts.join(marked, "id").select("text", "toxic").write.parquet(folder)
-    sample = spark.read.parquet(folder)
-    n, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if not 0 < n_toxic < n:
-        return {}, 30.0 if n_toxic else -30.0
-    indicators = typical_indicators(sample, n_toxic, n - n_toxic)
-    rows = sample.mapInArrow(_hits({w: i for i, w in enumerate(indicators)}), "hits array<int>, patterns array<int>, toxic int").collect()
+    # Equal texts fall into the same half.
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half")
+    texts.join(marked, "id").select("id", "text", "toxic", half).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def observe(sample: DataFrame) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+    """The indicators, and for each document of ``sample`` which of them it has, its votes and its label."""
+    typical = typical_indicators(sample)
+    rows = sample.mapInArrow(
+        _hits({indicator: i for i, (indicator, _, _) in enumerate(typical)}), "hits array<int>, patterns array<int>, toxic int, half int"
+    ).collect()
     rows.sort()
-    features = np.zeros((n, len(indicators)), np.float32)
-    votes = np.zeros((n, LEXICONS + len(PATTERNS)), np.float32)
-    for i, (hits, patterns, _) in enumerate(rows):
+    features = np.zeros((len(rows), len(typical)), np.float32)
+    votes = np.zeros((len(rows), LEXICONS + len(PATTERNS)), np.float32)
+    for i, (hits, patterns, _, half) in enumerate(rows):
         features[i, hits] = 1
-        votes[i, [h % LEXICONS for h in hits]] = 1
+        votes[i, [h % LEXICONS for h in hits if typical[h][2 - half]]] = 1
         votes[i, [LEXICONS + p for p in patterns]] = 1
-    weights, base = fit_linear(features, label_model(votes, np.array([toxic for _, _, toxic in rows])))
+    return [indicator for indicator, _, _ in typical], features, votes, np.array([r["toxic"] for r in rows])
+
+
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> tuple[dict[bytes, float], float]:
+    """Weight of each indicator, and the intercept. ``labels``: id and 0/1 label of the documents to learn from."""
+    sample = labelled_sample(docs, labels, id_col, text_col, label_col)
+    n, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < n_toxic < n:
+        return {}, 30.0 if n_toxic else -30.0
+    indicators, features, votes, annotated = observe(sample)
+    weights, base = fit_linear(features, label_model(votes, annotated))
     return {w: float(x) for w, x in zip(indicators, weights)}, base
 
 

@@ -200,6 +200,37 @@ def test_held_out_toxicity(spark):
     assert share[0] >= 0.99 and share[1] >= 0.8
 
 
+def test_wrong_labels_are_overruled(spark):
+    base = f"{data_root()}/sf0.1"
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    truth = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic")
+    flipped = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(10)) == 0
+    fold = toxicity.fold_of(F.col("doc_id"))
+    noisy = truth.where(fold > 1).withColumn("toxic", F.when(flipped, 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    indicators, features, votes, labels = toxicity.observe(toxicity.labelled_sample(docs, noisy))
+    belief = toxicity.label_model(votes, labels)
+    asked = docs.join(truth.where(fold == 1), "doc_id")
+
+    def loss(target: np.ndarray) -> float:
+        weights, start = toxicity.fit_linear(features, target)
+        scored = toxicity.score_toxicity(asked, dict(zip(indicators, weights.tolist())), start, ["toxic"])
+        right = F.when(F.col("row.toxic") == 1, F.col("score")).otherwise(1 - F.col("score"))
+        return scored.agg(F.avg(-F.log(F.greatest(right, F.lit(1e-6))))).first()[0]
+
+    assert loss(belief) < loss(labels.astype(float))
+
+
+def test_label_model_repairs_made_up_labels():
+    rng = np.random.default_rng(3)
+    toxic = rng.random(4000) < 0.15
+    votes = rng.random((4000, 12)) < np.where(toxic[:, None], 0.5, 0.02)
+    labels = (toxic ^ (rng.random(4000) < 0.1)).astype(int)
+    found = toxicity.label_model(votes, labels) > 0.5
+    assert np.sum(found != toxic) < 0.1 * np.sum(labels != toxic)
+    for same in (np.zeros(50, int), np.ones(50, int)):
+        assert np.isfinite(toxicity.label_model(votes[:50], same)).all()
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (2, "", "b"), (None, "x", "c")], "doc_id long, text string, score string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
