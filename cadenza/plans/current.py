@@ -4,6 +4,8 @@ analyses that read the current artists, tracks and features.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ from cadenza.operators.upsert import (
 from cadenza.schemas import AUDIO_MEASURES
 from cadenza.session import new_run_dir
 from cadenza.sources import tables
-from cadenza.sources.merged import merge_rows, read_merged
+from cadenza.sources.merged import merge_rows, publish_merged, read_merged
+from cadenza.sources.warehouse import run_database
 
 WITHDRAWN = "id string, change string, name string, artist_popularity bigint, followers bigint, extracted_at timestamp"
 
@@ -93,26 +96,35 @@ def merge_artist_history(artist_rows: DataFrame, table: str) -> DataFrame:
     return build_history(observations).select(*HISTORY_COLUMNS)
 
 
+def merge_into_warehouse(rows: DataFrame, db: str, name: str, merge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``merge`` extracts into the warehouse table ``db.name``, which every session can then read by that name."""
+    path = f"{rows.sparkSession.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}"
+    return publish_merged(merge(rows, path), path, db, name)
+
+
 def upsert_artists_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge artist extracts into one current row per artist id."""
-    return merge_artists(tables.artist_rows(spark, base_dir), new_run_dir(spark, "upsert_artists"))
+    """Merge artist extracts into the warehouse's artists: one current row per artist id."""
+    return merge_into_warehouse(tables.artist_rows(spark, base_dir), run_database(spark, "upsert_artists"), "artists", merge_artists)
 
 
 def withdraw_artist_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge all artist extracts, then withdraw the file with the last name."""
-    rows, table = tables.artist_rows(spark, base_dir), new_run_dir(spark, "withdraw_artists")
-    merge_artists(rows, table)
-    return withdraw_artist_extract(rows, table, rows.agg(F.max("source_file")).first()[0])
+    """Merge all artist extracts into the warehouse's artists, then withdraw the file with the last name."""
+    rows, db = tables.artist_rows(spark, base_dir), run_database(spark, "withdraw_artists")
+    current = merge_into_warehouse(rows, db, "artists", merge_artists)
+    path = f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/artists"
+    changed = withdraw_artist_extract(rows, path, rows.agg(F.max("source_file")).first()[0])
+    publish_merged(current, path, db, "artists")
+    return changed
 
 
 def upsert_tracks_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge track extracts into one current row per track id."""
-    return merge_tracks(tables.track_rows(spark, base_dir), new_run_dir(spark, "upsert_tracks"))
+    """Merge track extracts into the warehouse's tracks: one current row per track id."""
+    return merge_into_warehouse(tables.track_rows(spark, base_dir), run_database(spark, "upsert_tracks"), "tracks", merge_tracks)
 
 
 def upsert_features_by_extract_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge feature extracts into one current, typed row per track id."""
-    return merge_features(tables.feature_rows(spark, base_dir), new_run_dir(spark, "upsert_features"))
+    """Merge feature extracts into the warehouse's features: one current, typed row per track id."""
+    return merge_into_warehouse(tables.feature_rows(spark, base_dir), run_database(spark, "upsert_features"), "features", merge_features)
 
 
 def artist_history_scd2_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ version folder and, once Spark has committed that, logs which buckets the versio
 Readers take the newest logged copy of each bucket, so they never see half a merge, and a
 merge that fails leaves the table as it was. Old versions are not deleted.
 
+``publish_merged`` gives the table a name in the catalog. The name is switched to the new
+version in one step after each merge.
+
 One writer at a time may merge into a table.
 """
 
@@ -43,6 +46,16 @@ def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(*folders.values()) if folders else None
 
 
+def publish_merged(rows: DataFrame, path: str, db: str, name: str) -> DataFrame:
+    """Let every session read the table at ``path`` as ``db.name``. ``rows`` has the table's columns and types."""
+    spark = rows.sparkSession
+    _, folders = _newest_buckets(spark, path)
+    held = ",".join(folder.removeprefix(f"{path}/") for folder in folders.values())
+    columns = ", ".join(f"`{f.name}`" if held else f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in rows.schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {db}.{name} AS SELECT {columns} " + (f"FROM parquet.`{path}/{{{held}}}`" if held else "WHERE false"))
+    return spark.table(f"{db}.{name}")
+
+
 def merge_rows(
     incoming: DataFrame, path: str, key: str, reduce_fn: Callable[[DataFrame], DataFrame], buckets: int = BUCKETS
 ) -> DataFrame:

@@ -86,3 +86,26 @@ def test_withdrawn_file_leaves_no_trace(spark, tmp_path):
     assert current.withdraw_artist_extract(rows, table, "f2").count() == 0
     current.merge_artists(rows.where("id = 'b'"), table)
     assert read_merged(spark, table).count() == 2
+
+
+def test_merged_tables_are_read_by_name(spark):
+    columns = "id string, name string, artist_popularity long, followers long, genre_0 string, extracted_at timestamp, source_file string"
+    row = lambda i, name, day: (i, name, 1, 2, None, dt.datetime(2023, 1, day), f"f{day}.csv")
+    wanted = {f.name: f.dataType.simpleString() for f in tables.artist_rows(spark, f"{data_root()}/sf0.001").schema}
+
+    def extract(*rows):
+        frame = spark.createDataFrame(list(rows), columns)
+        return frame.select(*[(F.col(c) if c in frame.columns else F.lit(None)).cast(t).alias(c) for c, t in wanted.items()])
+
+    db = warehouse.run_database(spark, "merged_by_name")
+    merge = lambda rows: current.merge_into_warehouse(rows, db, "artists", current.merge_artists)
+    read = lambda: sorted((r["id"], r["name"]) for r in spark.newSession().table(f"{db}.artists").collect())
+    merge(extract())
+    assert read() == []
+    first = extract(row("a", "old", 1), row("b", "only", 1))
+    merge(first)
+    assert read() == [("a", "old"), ("b", "only")]
+    for _ in range(2):
+        merge(extract(row("a", "new", 2)))
+        merge(first)
+        assert read() == [("a", "new"), ("b", "only")]
