@@ -1,17 +1,19 @@
 """Albums that share most of their tracks: reissues, deluxe editions, repackaged releases.
 
-Albums with the same tracks are folded into one set first, so that thousands of copies of
-one single cost one row. Two different sets overlap enough only if they share one of their
-rarer tracks, so each set is filed under those alone and never meets all others that hold
-the same hit. How many tracks count as rare depends on both sizes, hence sets are filed
-once for every size that could match.
+Tracks are numbered first, the rarest of an album first in its list, so that all later steps
+move short numbers instead of ids. Albums with the same tracks are folded into one set, so
+that thousands of copies of one single cost one row. Two different sets overlap enough only
+if they share one of their rarer tracks, so each set is filed under those alone and never
+meets all others that hold the same hit. How many tracks count as rare depends on both
+sizes, hence sets are filed once for every size that could match.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cadenza.session import new_run_dir
 from cadenza.sources import tables
 
 
@@ -24,12 +26,31 @@ def _spare(n: Column) -> Column:
     return F.greatest(F.length(F.bin(n)) - 4, F.lit(0))
 
 
+def _numbered_tracks(album_rows: DataFrame) -> DataFrame:
+    """Distinct ``album_id`` and ``track``, a struct of the number of albums that the track is on
+    and a number of its own.
+
+    A track's number is the place of its first row among the sorted rows of its partition, so a
+    task that runs again gives the same numbers.
+    """
+    listed = album_rows.where("album_id IS NOT NULL AND track_id IS NOT NULL").select("album_id", "track_id")
+    placed = listed.repartition("track_id").distinct().sortWithinPartitions("track_id").withColumn("place", F.monotonically_increasing_id())
+    of_track = Window.partitionBy("track_id")
+    return placed.select("album_id", F.struct(F.count("*").over(of_track).alias("n_albums"), F.min("place").over(of_track).alias("number")).alias("track"))
+
+
 def track_sets(album_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Every album with its ``tracks``, and the distinct sets: ``tracks``, the smallest ``album_id``
-    that has them and ``n_albums``. All tracks of an album are held in one row."""
-    listed = album_rows.where("album_id IS NOT NULL AND track_id IS NOT NULL").select("album_id", "track_id").distinct()
-    albums = listed.groupBy("album_id").agg(F.sort_array(F.collect_list("track_id")).alias("tracks"))
-    return albums, albums.groupBy("tracks").agg(F.min("album_id").alias("album_id"), F.count("*").alias("n_albums"))
+    """Every album with its ``tracks`` as numbers, rarest first, and the distinct sets: ``tracks``, a number
+    ``set``, the smallest ``album_id`` that has them and ``n_albums``. All tracks of an album are held in one row.
+
+    Both are stored in the work folder, as each is read several times."""
+    spark, folder = album_rows.sparkSession, new_run_dir(album_rows.sparkSession, "album_editions")
+    ranked = _numbered_tracks(album_rows).groupBy("album_id").agg(F.sort_array(F.collect_list("track")).alias("ranked"))
+    ranked.select("album_id", F.col("ranked.number").alias("tracks")).write.parquet(f"{folder}/albums")
+    albums = spark.read.parquet(f"{folder}/albums")
+    sets = albums.groupBy("tracks").agg(F.min("album_id").alias("album_id"), F.count("*").alias("n_albums"))
+    sets.withColumn("set", F.monotonically_increasing_id()).write.parquet(f"{folder}/sets")
+    return albums, spark.read.parquet(f"{folder}/sets")
 
 
 def same_set(albums: DataFrame, sets: DataFrame) -> DataFrame:
@@ -41,39 +62,41 @@ def same_set(albums: DataFrame, sets: DataFrame) -> DataFrame:
     return placed.join(second, "first").select("album_id", closest.alias("closest_album_id"), "n_shared", F.lit(1.0).alias("overlap"))
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    single = sets.select("album_id", "n_albums", F.explode("tracks").alias("track_id"))
-    spread = single.groupBy("track_id").agg(F.count("*").alias("n_sets"))
-    ranked = F.sort_array(F.collect_list(F.struct("n_sets", "track_id")))
-    return single.join(spread, "track_id").groupBy("album_id", "n_albums").agg(ranked.alias("ranked")).select("album_id", "n_albums", "ranked.track_id")
-
-
-def closest_set(sets: DataFrame) -> DataFrame:
-    """The different set with the greatest overlap of at least a half, for sets that only one album has.
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets that could overlap by a half, each once. One of the two belongs to a single album.
 
-    Sets of sizes a and b overlap by a half only if they have (a + b) / 3 tracks in common.
+    Sets of sizes n and m overlap by a half only if they have (n + m) / 3 tracks in common.
     """
     n = F.col("n")
     sizes = F.array_distinct(F.transform(F.sequence(F.ceil(n / 2).cast("int"), n * 2), _size_class))
     needed = F.greatest(F.ceil((n + F.col("size")) / 3), F.ceil(n / 2)).cast("int")
-    filed = (
-        _rarest_first(sets)
-        .withColumn("n", F.size("track_id"))
-        .withColumn("size", F.explode(sizes))
-        .select("album_id", "n_albums", _size_class(n).alias("own_size"), "size", F.explode(F.slice("track_id", 1, n - needed + 1)).alias("track_id"))
-    )
-    others = filed.select(F.col("album_id").alias("other"), F.col("own_size").alias("size"), F.col("size").alias("own_size"), "track_id")
-    pairs = (
-        filed.where("n_albums = 1").join(others, ["track_id", "own_size", "size"]).where("album_id <> other").select("album_id", "other").distinct()
-    )
-    theirs = sets.select(F.col("album_id").alias("other"), F.col("tracks").alias("other_tracks"))
-    shared = F.size(F.array_intersect("tracks", "other_tracks")).cast("bigint")
-    measured = pairs.join(sets, "album_id").join(theirs, "other").select(
-        "album_id", "other", shared.alias("n_shared"), (F.size("tracks") + F.size("other_tracks") - shared).alias("n_either")
+    sized = sets.select("set", (F.col("n_albums") == 1).alias("alone"), "tracks", F.size("tracks").alias("n")).withColumn("own", _size_class(n))
+
+    def filed(fits, names: tuple[str, ...]) -> DataFrame:
+        """The sets under their rarer tracks, for the sizes of the other set that fit."""
+        by_size = sized.withColumn("size", F.explode(F.filter(sizes, lambda size: fits(size, F.col("own")))))
+        return by_size.select("set", "alone", "own", "size", F.explode(F.slice("tracks", 1, n - needed + 1))).toDF(*names)
+
+    smaller = filed(lambda size, own: size >= own, ("a", "a_alone", "a_size", "b_size", "track"))
+    larger = filed(lambda size, own: size <= own, ("b", "b_alone", "b_size", "a_size", "track"))
+    once = (F.col("a_size") < F.col("b_size")) | (F.col("a") < F.col("b"))
+    met = smaller.join(larger, ["track", "a_size", "b_size"]).where((F.col("a_alone") | F.col("b_alone")) & (F.col("a") != F.col("b")) & once)
+    return met.select("a", "b").distinct()
+
+
+def closest_set(sets: DataFrame) -> DataFrame:
+    """The different set with the greatest overlap of at least a half, for sets that only one album has."""
+    side = lambda name: sets.select(F.col("set").alias(name), F.struct("album_id", "n_albums", "tracks").alias(f"{name}_set"))
+    shared = F.size(F.array_intersect("a_set.tracks", "b_set.tracks")).cast("bigint")
+    measured = _candidates(sets).join(side("a"), "a").join(side("b"), "b").select(
+        *[F.struct(f"{name}_set.album_id", f"{name}_set.n_albums").alias(name) for name in ("a", "b")],
+        shared.alias("n_shared"),
+        (F.size("a_set.tracks") + F.size("b_set.tracks") - shared).alias("n_either"),
     )
-    overlap = F.col("n_shared") / F.col("n_either")
-    best = F.min(F.struct((-overlap).alias("minus"), "other", "n_shared")).alias("best")
-    found = measured.where("2 * n_shared >= n_either").groupBy("album_id").agg(best)
+    both_ways = F.inline(F.array(F.struct(F.col("a").alias("one"), F.col("b").alias("other")), F.struct(F.col("b").alias("one"), F.col("a").alias("other"))))
+    close = measured.where("2 * n_shared >= n_either").select("n_shared", (F.col("n_shared") / F.col("n_either")).alias("overlap"), both_ways)
+    best = F.min(F.struct((-F.col("overlap")).alias("minus"), F.col("other.album_id").alias("other"), "n_shared")).alias("best")
+    found = close.where("one.n_albums = 1").groupBy(F.col("one.album_id").alias("album_id")).agg(best)
     return found.select("album_id", F.col("best.other").alias("closest_album_id"), "best.n_shared", (-F.col("best.minus")).alias("overlap"))
 
 
