@@ -54,12 +54,11 @@ def _already_applied(spark: SparkSession, entity_path: str, stream: str, batch_i
 def _append_batch(
     spark: SparkSession, data: DataFrame, entity_path: str, stream: str, batch_id: int, n_files: int
 ) -> None:
-    if _already_applied(spark, entity_path, stream, batch_id):
-        return
     folder = f"b-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     data.write.mode("errorifexists").parquet(f"{entity_path}/{folder}")
-    commit = spark.createDataFrame([(stream, batch_id, folder, n_files)], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").json(f"{entity_path}/{_COMMITS}")
+    values = zip(_COMMIT_SCHEMA, (stream, batch_id, folder, n_files))
+    commit = spark.range(0, 1, 1, 1).select(*[F.lit(value).cast(field.dataType).alias(field.name) for field, value in values])
+    commit.write.mode("append").json(f"{entity_path}/{_COMMITS}")
 
 
 def _commits(spark: SparkSession, entity_path: str) -> list:
@@ -93,7 +92,13 @@ def start_landing_ingest(
     Several streams may feed one lake: a batch is known by the id that its
     stream's checkpoint holds, so only a replay of the same stream is skipped.
     """
+    stream_ids: list[str] = []
+
     def load_batch(batch: DataFrame, batch_id: int) -> None:
+        # Only the first batch after a start can be a replay, so later ones don't read the commit log, which grows.
+        may_be_replay = not stream_ids
+        if may_be_replay:
+            stream_ids.append(json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"])
         # One row per new routed file: names only, at most max_files_per_trigger.
         routed = (
             batch.select(csv.relative_path(landing, F.col("path")).alias("path"))
@@ -104,12 +109,12 @@ def start_landing_ingest(
         by_entity: dict[str, list[str]] = defaultdict(list)
         for r in routed:
             by_entity[r["entity"]].append(r["path"])
-        stream_id = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
         for entity in ENTITIES:
             paths = sorted(by_entity.get(entity, []))
-            if paths:
+            target = f"{lake_root.rstrip('/')}/{entity}"
+            if paths and not (may_be_replay and _already_applied(batch.sparkSession, target, stream_ids[0], batch_id)):
                 data = parse_entity(batch.sparkSession, landing, entity, paths)
-                _append_batch(batch.sparkSession, data, f"{lake_root.rstrip('/')}/{entity}", stream_id, batch_id, len(paths))
+                _append_batch(batch.sparkSession, data, target, stream_ids[0], batch_id, len(paths))
 
     stream = (
         spark.readStream.schema(BINARY_FILE_SCHEMA)
