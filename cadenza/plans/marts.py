@@ -110,13 +110,16 @@ def dim_track_popularity_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def current_fact_tracks(album_rows: DataFrame, track_rows: DataFrame, feature_rows: DataFrame, artist_rows: DataFrame) -> DataFrame:
     """The fact over current data: album rows without exact repeats, and tracks,
-    features and artists at their latest extract."""
-    return fact_tracks(
-        stg_tracks(current_tracks(track_rows)),
-        current_features(feature_rows),
-        stg_albums(clean_albums(exact_distinct(album_rows))),
-        stg_artists(current_artists(artist_rows)),
-    )
+    features and artists at their latest extract.
+
+    Album rows are dealt out by track, so that repeats meet on the way to the track joins
+    and the wide rows travel once for both. The artist join comes last: as no track is left
+    twice, there are no more rows by then.
+    """
+    listed = album_rows.where(F.col("track_id").isNotNull()).repartition("track_id")
+    tracks, features = stg_tracks(current_tracks(track_rows)).alias("t"), current_features(feature_rows).alias("f")
+    albums, artists = stg_albums(clean_albums(exact_distinct(listed))).alias("a"), stg_artists(current_artists(artist_rows)).alias("r")
+    return with_artists(with_albums(with_features(tracks, features), albums), artists).select(*fact_columns())
 
 
 def current_fact_tracks_job(spark: SparkSession, base_dir: str) -> DataFrame:

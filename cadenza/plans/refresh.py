@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.plans.marts import current_fact_tracks
@@ -38,6 +38,12 @@ def fact_of(extracts: dict[str, DataFrame], albums: DataFrame) -> DataFrame:
     return current_fact_tracks(rows, on_albums("track_rows", "track_id"), on_albums("feature_rows", "track_id"), on_albums("artist_rows", "artist_id"))
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """128 bits that stand for a row's values. Hashes pass over NULL, so where it stands is hashed as well."""
+    values = [*columns, F.concat(*[F.isnull(c).cast("int").cast("string") for c in columns])]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"digest_{seed}") for seed in (1, 2)]
+
+
 def store_fact(fact: DataFrame, table: str) -> None:
     """Store a whole fact at ``table``, in buckets of its albums."""
     merge_rows(fact.withColumn("fresh", F.lit(False)), table, "album_id", lambda rows: rows)
@@ -54,9 +60,11 @@ def refresh_fact(extracts: dict[str, DataFrame], table: str, files: Sequence[str
     albums = spark.read.parquet(f"{folder}/albums")
     fact_of(extracts, albums).write.parquet(f"{folder}/fact")
     after, stored = spark.read.parquet(f"{folder}/fact"), read_merged(spark, table)
-    before = after.limit(0) if stored is None else stored.select(*after.columns).join(albums, "album_id", "left_semi")
-    signed = before.withColumn("n", F.lit(-1)).unionByName(after.withColumn("n", F.lit(1)))
-    difference = signed.groupBy(*after.columns).agg(F.sum("n").alias("n")).where("n <> 0")
+    digests = lambda fact, n: fact.select("album_id", *row_digest(after.columns), F.lit(n).alias("n"))
+    signed = digests(after, 1)
+    if stored is not None:
+        signed = signed.unionByName(digests(stored, -1).join(albums, "album_id", "left_semi"))
+    difference = signed.groupBy("album_id", "digest_1", "digest_2").agg(F.sum("n").alias("n")).where("n <> 0")
     changes = difference.groupBy("album_id").agg(F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("n_removed"), F.sum(F.greatest("n", F.lit(0))).alias("n_added"))
     changes.write.parquet(f"{folder}/changes")
     changes = spark.read.parquet(f"{folder}/changes")

@@ -70,8 +70,9 @@ def merge_rows(
     cut_into, folders = _newest_buckets(spark, path)
     buckets = cut_into or buckets
     bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    touched = sorted(r["bucket"] for r in incoming.select(bucket.alias("bucket")).distinct().collect())
-    if touched:
+    # Rows for a new table are not computed twice: which buckets they reach is seen once they are written.
+    touched = sorted(r["bucket"] for r in incoming.select(bucket.alias("bucket")).distinct().collect()) if folders else []
+    if touched or not folders:
         stored = [folders[b] for b in touched if b in folders]
         rows = incoming.unionByName(spark.read.parquet(*stored)) if stored else incoming
         version = new_version()
@@ -79,9 +80,11 @@ def merge_rows(
         kept = reduce_fn(rows).withColumn("bucket", bucket).hint("rebalance", F.col("bucket"))
         kept.write.partitionBy("bucket").parquet(f"{path}/{version}")
         # A bucket whose rows were all dropped has no files.
-        written = {file.rsplit("/", 2)[-2] for file in spark.read.schema(kept.schema).parquet(f"{path}/{version}").inputFiles()}
-        held = F.inline(F.array(*[F.struct(F.lit(b).alias("bucket"), F.lit(f"bucket={b}" not in written).alias("emptied")) for b in touched]))
-        log = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), F.lit(buckets).alias("buckets"), held)
-        log.write.mode("append").json(f"{path}/{_LOG}")
+        files = spark.read.schema(kept.schema).parquet(f"{path}/{version}").inputFiles()
+        written = {int(folder.removeprefix("bucket=")) for file in files if (folder := file.rsplit("/", 2)[-2]).startswith("bucket=")}
+        if logged := sorted(written.union(touched)):
+            held = F.inline(F.array(*[F.struct(F.lit(b).alias("bucket"), F.lit(b not in written).alias("emptied")) for b in logged]))
+            log = spark.range(0, 1, 1, 1).select(F.lit(version).alias("version"), F.lit(buckets).alias("buckets"), held)
+            log.write.mode("append").json(f"{path}/{_LOG}")
     table = read_merged(spark, path)
     return spark.createDataFrame([], incoming.schema) if table is None else table

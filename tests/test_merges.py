@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.operators.clean import clean_albums, clean_features
 from cadenza.plans import analytics, current, loads
+from cadenza.plans.refresh import row_digest
 from cadenza.sources import tables, warehouse
 from cadenza.sources.merged import merge_rows, read_merged
 from tests.compare import assert_same_rows, rows_of_spark
@@ -109,3 +110,22 @@ def test_merged_tables_are_read_by_name(spark):
         merge(extract(row("a", "new", 2)))
         merge(first)
         assert read() == [("a", "new"), ("b", "only")]
+
+
+def test_rows_of_a_new_table_are_computed_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).mapInArrow(passed, "id long")
+    table = merge_rows(rows, str(tmp_path / "once"), "id", lambda rows: rows)
+    assert table.count() == 1000 and seen.value == 1000
+
+
+def test_digests_tell_where_nulls_stand(spark):
+    rows = spark.createDataFrame([("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), (None, None, None)], "x string, y string, z double")
+    first, moved, negative, empty = (tuple(r) for r in rows.coalesce(1).select(*row_digest(rows.columns)).collect())
+    assert first == negative and len({first, moved, empty}) == 3
