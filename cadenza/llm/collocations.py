@@ -7,6 +7,10 @@ with its frequency in the parse, and phrases are counted inside distinct chunks,
 by that frequency. Neighbouring chunks share the words of a trigger; a phrase belongs to
 the chunk in which it starts before the last trigger, so that no occurrence counts twice.
 
+Most phrases are rare, and those never become rows. Each part of the dictionary first sends
+short hashes of its phrases and learns which of them are frequent anywhere. Different
+phrases may share a hash, which only lets a few rare ones through to the exact count.
+
 ``.,;:!?`` and line breaks end a piece, which no phrase crosses; blanks and tabs part words.
 Everything is counted per language, a NULL language being ``und``. NULL and empty texts
 have no words. Repeated rows count each time.
@@ -17,8 +21,10 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,9 +48,12 @@ PAIRS = "th he in er an re on at en nd ti es or te of ed is it al ar st to nt ng
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Words from one trigger to the next, on average.
 PERIOD = 32
-#: Distinct chunks that a task holds before it passes them on, and chunks whose phrases are spelled out at once.
+#: Distinct chunks that a task holds before it passes them on.
 HELD = 100_000
-SPELLED = 10_000
+#: Bytes of text for each part of the dictionary, and for each part of the hashes.
+PART_BYTES = 8_000_000
+#: Bits that tell hashes of one part from each other.
+HASH_BITS = 24
 #: Parts in which each language's phrases are ranked before the best of all parts are.
 PARTS = 256
 UNKNOWN = "und"
@@ -67,29 +76,61 @@ def chunks_of(text: bytes, overlap: int = MAX_WORDS - 1) -> list[bytes]:
     return [line[a:b] for a, b in zip(starts[first[:-1]].tolist(), (starts[first[1:] + overlap] - 1).tolist())]
 
 
-def phrases_in(chunks: list[bytes], max_words: int = MAX_WORDS) -> tuple[np.ndarray, pa.Array]:
-    """For each word that belongs to a chunk, the chunk's place and the phrase of up to ``max_words`` words from there on.
+class Phrases(NamedTuple):
+    """All phrases of a part of the dictionary, by the word where they start.
 
-    They come nearly sorted, because similar neighbours take less room on their way.
+    ``words[k]`` are the places in ``vocabulary`` of the words at distance ``k``, ``inside[k]`` tells whether the piece
+    goes on that far, and ``codes[k]`` are the hashes of the phrases up to there.
     """
-    line = b" ".join(chunks) + b" "
-    padded = np.frombuffer(line + bytes(8), np.uint8)
-    data = padded[: len(line)]
-    ends = np.flatnonzero(data == BLANK)
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    mark = data[starts] == END[0]
-    chunk = np.searchsorted(np.cumsum([len(c) + 1 for c in chunks]) - 1, ends)
-    at = np.flatnonzero(~mark[: len(mark) - max_words + 1] & (chunk[: len(chunk) - max_words + 1] == chunk[max_words - 1 :]))
-    last, open_ = at.copy(), np.ones(len(at), bool)
-    for k in range(1, max_words):
-        open_ &= ~mark[at + k]
-        last += open_
-    sizes = ends[last] - starts[at]
-    order = np.argsort(np.ndarray(len(line), ">u8", padded, strides=(1,))[starts[at]])
-    at, sizes = at[order], sizes[order]
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    spelled = data[np.repeat(starts[at] - offsets[:-1], sizes) + np.arange(offsets[-1])]
-    return chunk[at], pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(spelled))
+
+    lang: pa.Array
+    times: np.ndarray
+    vocabulary: pa.Array
+    words: list[np.ndarray]
+    inside: list[np.ndarray]
+    codes: list[np.ndarray]
+
+
+def hashed(strings: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(strings.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+
+
+def phrases_of(chunks: pa.Table, parts: int, max_words: int = MAX_WORDS) -> Phrases:
+    """Phrases of up to ``max_words`` words. Equal chunks are added up first."""
+    dictionary = chunks.group_by(["lang", "chunk"]).aggregate([("times", "sum")]).combine_chunks()
+    split = pc.split_pattern(dictionary["chunk"].combine_chunks(), " ")
+    words, chunk = split.flatten().dictionary_encode(), pc.list_parent_indices(split).to_numpy()
+    ids, vocabulary = words.indices.to_numpy(), words.dictionary
+    mark = pc.equal(vocabulary, END.decode()).to_numpy(zero_copy_only=False)[ids]
+    ahead = max_words - 1
+    at = np.flatnonzero(~mark[: len(ids) - ahead] & (chunk[: len(ids) - ahead] == chunk[ahead:]))
+    langs = dictionary["lang"].combine_chunks().dictionary_encode()
+    lang = langs.indices.to_numpy()[chunk[at]]
+    values, mixed, inside = hashed(vocabulary), hashed(langs.dictionary)[lang], np.ones(len(at), bool)
+    found = Phrases(langs.dictionary.take(pa.array(lang)), dictionary["times_sum"].to_numpy()[chunk[at]], vocabulary, [], [], [])
+    for k in range(max_words):
+        inside = inside & ~mark[at + k]
+        mixed = (mixed ^ (mixed >> np.uint64(29)) ^ values[ids[at + k]]) * np.uint64(0xBF58476D1CE4E5B9)
+        top = mixed ^ (mixed >> np.uint64(32))
+        part, rest = (top >> np.uint64(HASH_BITS)) % np.uint64(parts), top & np.uint64((1 << HASH_BITS) - 1)
+        found.words.append(ids[at + k])
+        found.inside.append(inside)
+        found.codes.append((part << np.uint64(HASH_BITS) | rest).astype(np.int64))
+    return found
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for each stretch of ``values`` up to the next of ``ends``."""
+    offsets = (np.concatenate([[0], ends]) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _unpacked(column: pa.ChunkedArray, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _codes(hashes: pa.Table) -> np.ndarray:
+    return _unpacked(hashes["high"], "u1").astype(np.int64) << 16 | _unpacked(hashes["low"], "<u2")
 
 
 def _chunker(overlap: int) -> Callable:
@@ -113,17 +154,59 @@ def _chunker(overlap: int) -> Callable:
     return scan
 
 
-def _speller(max_words: int) -> Callable:
-    """Phrases of the dictionary, each as often as its chunk."""
+def _asker(parts: int, max_words: int, enough: int) -> Callable:
+    """For each part of the hashes those of this part's phrases, in order, and how often they occur, up to ``enough``."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(at, SPELLED) for at in range(0, batch.num_rows, SPELLED)):
-                chunk, phrases = phrases_in([c.as_py().encode() for c in part.column("chunk")], max_words)
-                keys = pc.binary_join_element_wise(part.column("lang").take(pa.array(chunk)), phrases, "\n")
-                yield pa.RecordBatch.from_arrays([keys, part.column("times").take(pa.array(chunk))], ["key", "times"])
+    def ask(key: tuple, chunks: pa.Table) -> pa.Table:
+        found = phrases_of(chunks, parts, max_words)
+        times = np.minimum(found.times, enough)
+        both = np.sort(np.concatenate([(codes << 8 | times)[inside] for codes, inside in zip(found.codes, found.inside)]))
+        codes = both >> 8
+        first = np.flatnonzero(np.diff(codes, prepend=-1))
+        times = np.minimum(np.add.reduceat(both & 255, first), enough) if len(first) else first
+        codes = codes[first]
+        ends = np.searchsorted(codes, np.arange(1, parts + 1) << HASH_BITS)
+        columns = [pa.array(np.full(parts, key[0].as_py(), np.int32)), pa.array(np.arange(parts, dtype=np.int32))]
+        columns += [_packed(codes.astype("<u2"), ends), _packed((codes >> 16).astype("u1"), ends), _packed(times.astype("u1"), ends)]
+        return pa.table(columns, ["asks", "part", "low", "high", "times"])
 
-    return scan
+    return ask
+
+
+def _answerer(enough: int) -> Callable:
+    """Of the hashes that each part of the dictionary sent, those that occur ``enough`` times in all parts together."""
+
+    def answer(hashes: pa.Table) -> pa.Table:
+        codes = _codes(hashes)
+        frequent = (np.bincount(codes, _unpacked(hashes["times"], "u1"), 1 << HASH_BITS) >= enough)[codes]
+        ends = np.concatenate([[0], np.cumsum(frequent)])[np.cumsum(pc.binary_length(hashes["high"]).to_numpy())]
+        codes = codes[frequent]
+        return pa.table([hashes["asks"], hashes["part"], _packed(codes.astype("<u2"), ends), _packed((codes >> 16).astype("u1"), ends)], ["asks", "part", "low", "high"])
+
+    return answer
+
+
+def _speller(parts: int, max_words: int) -> Callable:
+    """For each word the longest frequent phrase from there on, added up; the empty one if the word itself is rare."""
+
+    def spell(chunks: pa.Table, answers: pa.Table) -> pa.Table:
+        if not chunks.num_rows:
+            return pa.table({"key": pa.array([], pa.string()), "times": pa.array([], pa.int64())})
+        found = phrases_of(chunks, parts, max_words)
+        part = np.repeat(answers["part"].to_numpy().astype(np.int64), pc.binary_length(answers["high"]).to_numpy())
+        frequent = pa.array(part << HASH_BITS | _codes(answers))
+        size = np.zeros(len(found.times), np.int64)
+        for k, (codes, inside) in enumerate(zip(found.codes, found.inside), 1):
+            size[inside & pc.is_in(pa.array(codes), frequent).to_numpy(zero_copy_only=False)] = k
+        names = [f"word_{k}" for k in range(max_words)]
+        columns = [pa.array(words, mask=size <= k) for k, words in enumerate(found.words)]
+        longest = pa.table([found.lang, pa.array(found.times), *columns], ["lang", "times", *names])
+        longest = longest.group_by(["lang", *names]).aggregate([("times", "sum")]).combine_chunks()
+        first, *others = [found.vocabulary.take(longest[name].combine_chunks()) for name in names]
+        phrases = pc.binary_join_element_wise(pc.fill_null(first, ""), *others, " ", null_handling="skip")
+        return pa.table([pc.binary_join_element_wise(longest["lang"].combine_chunks(), phrases, "\n"), longest["times_sum"]], ["key", "times"])
+
+    return spell
 
 
 def phrase_counts(
@@ -131,16 +214,21 @@ def phrase_counts(
 ) -> DataFrame:
     """``lang``, ``phrase`` (words joined by blanks) and ``times``, from ``min_times`` on; the empty phrase counts all words.
 
-    Only the longest phrase from each word on is spelled out and counted. Its beginnings
+    Only the longest frequent phrase from each word on is spelled out and counted. Its beginnings
     occur wherever it does, so that theirs are sums of its counts.
     """
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    enough = max(1, min(min_times, 255))
     chunks = texts.mapInArrow(_chunker(max_words - 1), "lang string, chunk string, times long")
-    dictionary = chunks.groupBy("lang", "chunk").agg(F.sum("times").alias("times"))
-    longest = dictionary.mapInArrow(_speller(max_words), "key string, times long").groupBy("key").agg(F.sum("times").alias("times"))
+    dictionary = chunks.withColumn("part", F.pmod(F.xxhash64("lang", "chunk"), F.lit(parts)).cast("int")).groupBy("part")
+    asked = dictionary.applyInArrow(_asker(parts, max_words, enough), "asks int, part int, low binary, high binary, times binary")
+    answers = asked.where(F.octet_length("high") > 0).groupBy("part").applyInArrow(_answerer(enough), "asks int, part int, low binary, high binary")
+    spelled = dictionary.cogroup(answers.groupBy("asks")).applyInArrow(_speller(parts, max_words), "key string, times long")
+    longest = spelled.groupBy("key").agg(F.sum("times").alias("times"))
     begin = [F.substring_index("phrase", " ", k) for k in range(max_words + 1)]
     whole = F.when((begin[-1] != begin[-2]) & (F.col("times") >= min_times), begin[-1])
-    begins = F.array(*begin[:2], *[F.when(b != a, b) for a, b in zip(begin[1:], begin[2:-1])], whole)
+    begins = F.array(begin[0], *[F.when(b != a, b) for a, b in zip(begin, begin[1:-1])], whole)
     counts = longest.select(*_lang_and_phrase(), "times").select("lang", F.explode(begins).alias("phrase"), "times").where("phrase IS NOT NULL")
     added = counts.groupBy(F.concat_ws("\n", "lang", "phrase").alias("key")).agg(F.sum("times").alias("times"))
     kept = added.select(*_lang_and_phrase(), "times").where((F.col("times") >= min_times) | (F.col("phrase") == ""))

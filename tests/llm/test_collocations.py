@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cadenza.llm import collocations
@@ -64,6 +66,17 @@ def test_chunks_overlap_and_follow_content():
     assert len({b" ".join(c) for c in chunks} - set(shifted)) <= 1
 
 
+def test_only_frequent_phrases_are_spelled_out():
+    parts = [[("a b c d . .", 6), ("x y z . .", 9)], [("a b c e . .", 5), ("q a b . .", 1)]]
+    chunks = [pa.table({"lang": ["en"] * 2, "chunk": [c for c, _ in rows], "times": [n for _, n in rows]}) for rows in parts]
+    asked = pa.concat_tables([collocations._asker(1, 3, 10)((pa.scalar(i),), rows) for i, rows in enumerate(chunks)])
+    answers = collocations._answerer(10)(asked)
+    spelled = [collocations._speller(1, 3)(rows, answers.filter(pc.equal(answers["asks"], i))) for i, rows in enumerate(chunks)]
+    first, second = ({r["key"].removeprefix("en\n"): r["times"] for r in rows.to_pylist()} for rows in spelled)
+    assert first == {"a b c": 6, "b c": 6, "c": 6, "": 6 + 3 * 9}
+    assert second == {"a b c": 5, "b c": 5, "c": 5, "a b": 1, "b": 1, "": 5 + 1}
+
+
 def test_counts_that_pass_64_bits(spark):
     big = 3 * 10**12
     found = spark.sql(f"SELECT 1000000BD * cast({big} as decimal(15, 0)) * cast({big} as decimal(15, 0)) div (cast({big + 1} as decimal(15, 0)) * cast({big} as decimal(15, 0))) AS s")
