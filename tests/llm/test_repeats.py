@@ -5,7 +5,7 @@ import random
 from collections import Counter
 
 import pytest
-from cadenza.llm.repeats import remove_repeats
+from cadenza.llm.repeats import remove_repeats, repeat_report
 
 
 def expected(texts: dict, length: int) -> dict:
@@ -55,3 +55,15 @@ def test_empty_table_and_missing_id(spark):
     assert remove_repeats(spark.createDataFrame([], schema)).collect() == []
     rows = remove_repeats(spark.createDataFrame([(None, "x" * 500), (1, "y")], schema)).collect()
     assert sorted((r["id"] or 0, r["n_bytes"], r["n_removed"]) for r in rows) == [(0, 500, 0), (1, 1, 0)]
+
+
+def test_report_holds_remaining_text(spark, tmp_path):
+    """Texts made up for the test. The shared bytes end inside the letters é and è, which begin with the same byte."""
+    passage = " ".join(f"word{i}" for i in range(70))
+    texts = {1: f"one {passage}é, end", 2: f"two {passage}è", 3: "Nothing here is shared: é", 4: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r["doc_id"]: r for r in repeat_report(spark, str(tmp_path)).collect()}
+    assert {i: r["text"] for i, r in rows.items()} == {1: "one, end", 2: "two", 3: texts[3], 4: ""}
+    gone = [(3, 3 + len(passage) + 2)]
+    assert {i: [tuple(s) for s in r["spans"]] for i, r in rows.items()} == {1: gone, 2: gone, 3: [], 4: []}
+    assert rows[1]["kept_sha256"] == hashlib.sha256(b"one\xa9, end").hexdigest()
