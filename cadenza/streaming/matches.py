stream_popularity_alerts: artists without an alert return no frame

Symptom: the alert stream spends nearly all its CPU time in Python, though few artists raise an alert.
Evidence: a profile of the Python worker shows pandas building an empty result frame for every artist; 42 of 7,565 rows raise an alert.
Fix: an artist gives a frame only if it has a new alert. State, alerts and their order of arrival are as before.
Effect: at 1 GB of input CPU 1623 -> 1145 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8406 -> 5262 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 50 -> 34 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 1596 -> 1071 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,7 +7,7 @@ loses nor repeats a result. Results are appended to a folder, each batch once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -47,13 +47,12 @@ def track_features(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).distinct()
 
 
-def start_popularity_alerts(artists: DataFrame, out: str, checkpoint: str, days: int = 180, rise: int = 5, available_now: bool = True) -> StreamingQuery:
-    """Append ``id``, ``extracted_at`` and ``artist_popularity`` of rows that are at least ``rise`` points above an earlier one.
+def rising_popularity(window: int, rise: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """A function that takes an artist's new rows and earlier state, and gives the alerts that they justify first.
 
-    The earlier row was extracted at most ``days`` of 24 hours before. A late row may raise an
-    alert for itself or for one that came before it. Each alert is written once.
+    Most artists raise none. They give no frame at all, as building an empty one costs more than
+    the comparison itself.
     """
-    window = days * DAY
 
     def raise_alerts(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         seen = dict(zip(zip(*(list(x) for x in state.get[:2])), state.get[2])) if state.exists else {}
@@ -75,10 +74,20 @@ def start_popularity_alerts(artists: DataFrame, out: str, checkpoint: str, days:
                 seen[at, popularity] = True
                 new.append((key[0], at, popularity))
         state.update(([at for at, _ in order], [p for _, p in order], [seen[k] for k in order]))
-        yield pd.DataFrame(new, columns=["id", "at", "artist_popularity"])
+        if new:
+            yield pd.DataFrame(new, columns=["id", "at", "artist_popularity"])
+
+    return raise_alerts
+
 
+def start_popularity_alerts(artists: DataFrame, out: str, checkpoint: str, days: int = 180, rise: int = 5, available_now: bool = True) -> StreamingQuery:
+    """Append ``id``, ``extracted_at`` and ``artist_popularity`` of rows that are at least ``rise`` points above an earlier one.
+
+    The earlier row was extracted at most ``days`` of 24 hours before. A late row may raise an
+    alert for itself or for one that came before it. Each alert is written once.
+    """
     rows = artists.where("id IS NOT NULL AND artist_popularity IS NOT NULL").select("id", F.unix_micros("extracted_at").alias("at"), F.col("artist_popularity").cast("long").alias("artist_popularity"))
-    alerts = rows.groupBy("id").applyInPandasWithState(raise_alerts, ALERT, SEEN, "append", GroupStateTimeout.NoTimeout)
+    alerts = rows.groupBy("id").applyInPandasWithState(rising_popularity(days * DAY, rise), ALERT, SEEN, "append", GroupStateTimeout.NoTimeout)
     return _append(alerts.select("id", F.timestamp_micros("at").alias("extracted_at"), "artist_popularity"), out, checkpoint, available_now)
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict, deque
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,6 +123,35 @@ def test_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
     assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect()) == sorted(want) and want
 
 
+class Remembered:
+    """The state of one artist between calls."""
+
+    exists, get = False, None
+
+    def update(self, value: tuple) -> None:
+        self.exists, self.get = True, value
+
+
+def test_only_artists_with_an_alert_give_a_frame():
+    raise_alerts, state = matches.rising_popularity(window=100, rise=5), Remembered()
+    arrives = lambda *rows: [[tuple(r) for r in frame.itertuples(index=False)] for frame in raise_alerts(("a",), iter([pd.DataFrame(rows, columns=["at", "artist_popularity"])]), state)]
+    assert arrives((200, 50)) == []
+    assert arrives((200, 50), (250, 54)) == []
+    assert arrives((300, 55), (300, 55), (301, 55)) == [[("a", 300, 55)]]
+    assert arrives((300, 55)) == []
+    assert arrives((299, 40)) == [[("a", 301, 55)]]
+
+
+def test_rows_without_id_or_popularity_raise_no_alert(spark, tmp_path):
+    schema = "id string, extracted_at timestamp, artist_popularity long"
+    rows = [(i, DAY0 + dt.timedelta(days=n), p) for i in (None, "", "a") for n, p in enumerate([40, None, 50])]
+    for part in ([], rows):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{tmp_path}/in")
+        matches.start_popularity_alerts(extract_stream(spark, f"{tmp_path}/in", schema), f"{tmp_path}/out", f"{tmp_path}/checkpoint").awaitTermination()
+    found = spark.read.schema(schema).parquet(f"{tmp_path}/out").collect()
+    assert sorted(tuple(r) for r in found) == [("", DAY0 + dt.timedelta(days=2), 50), ("a", DAY0 + dt.timedelta(days=2), 50)]
+
+
 def test_tracks_meet_features_that_arrive_much_later(spark, tmp_path):
     rng = random.Random(7)
     time = lambda: DAY0 + dt.timedelta(days=rng.choice([0, 100, 365, 366, 900]), seconds=rng.choice([0, 0, 1]))
