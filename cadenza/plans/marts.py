@@ -117,7 +117,7 @@ def current_fact_tracks(album_rows: DataFrame, track_rows: DataFrame, feature_ro
     twice, there are no more rows by then.
     """
     listed = album_rows.where(F.col("track_id").isNotNull()).repartition("track_id")
-    tracks, features = stg_tracks(current_tracks(track_rows)).alias("t"), current_features(feature_rows).alias("f")
+    tracks, features = stg_tracks(current_tracks(track_rows, in_place=True)).alias("t"), current_features(feature_rows, in_place=True).alias("f")
     albums, artists = stg_albums(clean_albums(exact_distinct(listed))).alias("a"), stg_artists(current_artists(artist_rows)).alias("r")
     return with_artists(with_albums(with_features(tracks, features), albums), artists).select(*fact_columns())
 
